@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import screens
+from bourse.plans import indicators, market, screens, signals
 
 ORACLE_SQL = {
     "sector_flow_screen": screens.SECTOR_FLOW_SCREEN_SQL,
@@ -18,4 +18,21 @@ ORACLE_SQL = {
     "flow_buy_streaks": screens.FLOW_BUY_STREAKS_SQL,
     "flow_balance_check": screens.FLOW_BALANCE_CHECK_SQL,
     "nearest_sessions": screens.NEAREST_SESSIONS_SQL,
+    "daily_returns": market.DAILY_RETURNS_SQL,
+    "excess_return_vs_market": market.EXCESS_RETURN_VS_MARKET_SQL,
+    "stock_extent": market.STOCK_EXTENT_SQL,
+    "missing_quote_sessions": market.MISSING_QUOTE_SESSIONS_SQL,
+    "daily_most_active": market.DAILY_MOST_ACTIVE_SQL,
+    "price_history": market.PRICE_HISTORY_SQL,
+    "quote_snapshot": market.QUOTE_SNAPSHOT_SQL,
+    "dedupe_quotes": market.DEDUPE_QUOTES_SQL,
+    "trading_calendar": market.TRADING_CALENDAR_SQL,
+    "stochastic_table": indicators.STOCHASTIC_TABLE_SQL,
+    "price_volume_table": indicators.PRICE_VOLUME_TABLE_SQL,
+    "revenue_growth": signals.REVENUE_GROWTH_SQL,
+    "revenue_announcement_dates": signals.REVENUE_ANNOUNCEMENT_DATES_SQL,
+    "revenue_asof_panel": signals.REVENUE_ASOF_PANEL_SQL,
+    "cross_section_deciles": signals.CROSS_SECTION_DECILES_SQL,
+    "factor_decile_scores": signals.FACTOR_DECILE_SCORES_SQL,
+    "align_panels": signals.ALIGN_PANELS_SQL,
 }

@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import indicators, market, screens, signals
+from bourse.plans import indicators, market, screens, signals, trading
 
 ORACLE_SQL = {
     "sector_flow_screen": screens.SECTOR_FLOW_SCREEN_SQL,
@@ -35,4 +35,14 @@ ORACLE_SQL = {
     "cross_section_deciles": signals.CROSS_SECTION_DECILES_SQL,
     "factor_decile_scores": signals.FACTOR_DECILE_SCORES_SQL,
     "align_panels": signals.ALIGN_PANELS_SQL,
+    "selection_lists": trading.SELECTION_LISTS_SQL,
+    "round_trips": trading.ROUND_TRIPS_SQL,
+    "strategy_win_ratio": trading.STRATEGY_WIN_RATIO_SQL,
+    "rebalance_orders": trading.REBALANCE_ORDERS_SQL,
+    "size_equal_lots": trading.SIZE_EQUAL_LOTS_SQL,
+    "allocate_within_budget": trading.ALLOCATE_WITHIN_BUDGET_SQL,
+    "fill_cash_flows": trading.FILL_CASH_FLOWS_SQL,
+    "cash_ledger": trading.CASH_LEDGER_SQL,
+    "position_ledger": trading.POSITION_LEDGER_SQL,
+    "stop_loss_exits": trading.STOP_LOSS_EXITS_SQL,
 }

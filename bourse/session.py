@@ -42,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must cut lineage or stage output write below it, so every
     executor sees the same files and a lost executor loses nothing.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can read"

@@ -121,3 +121,69 @@ def write_report_csv(df: DataFrame, path: str, sep: str = ",", null_value: str =
 def max_logged(log: DataFrame, table_name: str) -> DataFrame:
     """One-row frame (W) with the table's largest logged latest_date."""
     return log.where(F.col("table_name") == table_name).agg(F.max("latest_date").alias("W"))
+
+
+class Lake:
+    """A lake read from ``root`` and written to ``target``.
+
+    In production both are the same folder. When the stored tables are
+    read-only (a published snapshot), ``target`` is a separate folder and
+    every read of a table is the union of the root's copy and the target's
+    partitions, so loads see what earlier loads wrote.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, target: str | None = None) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.target = (target or root).rstrip("/")
+
+    def _read(self, base: str, name: str, schema: str | None) -> DataFrame | None:
+        path = table_dir(base, name)
+        try:
+            df = self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+        if schema is not None:
+            cols = [c.strip().split(" ", 1) for c in _split_schema(schema)]
+            df = df.select(*[F.col(n).cast(t) for n, t in cols])
+        return df
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        parts = [p for p in (self._read(b, name, schema) for b in dict.fromkeys([self.root, self.target])) if p is not None]
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"table {name} is absent from the lake")
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
+        return out
+
+    def watermark(self, table_name: str):
+        """The largest latest_date logged for ``table_name`` (None if never)."""
+        log = self.read("latest_updated_date", WATERMARK_SCHEMA)
+        return log.where(F.col("table_name") == table_name).agg(F.max("latest_date")).first()[0]
+
+
+def _split_schema(schema: str) -> list[str]:
+    """Split a DDL column list on top-level commas."""
+    out, depth, cur = [], 0, []
+    for ch in schema:
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        if ch == "," and depth == 0:
+            out.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    if cur:
+        out.append("".join(cur))
+    return [c for c in out if c.strip()]
+
+
+def quarantine(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write rows set aside by a check to ``{folder}/{name}.parquet`` and
+    return them as stored."""
+    return write_new(df, folder, name)

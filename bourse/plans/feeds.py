@@ -94,9 +94,10 @@ def master_records(raw: DataFrame) -> DataFrame:
 
 
 def security_snapshot(raw: DataFrame, latest_as_of_only: bool = True) -> DataFrame:
-    """Decoded company rows of the latest valid master bodies per (market,
-    url); optionally only those of the latest as_of."""
-    rows = decode_master_records(latest_valid_records(master_records(raw)))
+    """Decoded company rows of the latest valid master bodies: per (market,
+    as_of, url) keeping only the latest as_of, or else per (market, url)."""
+    per = ("market", "as_of", "url") if latest_as_of_only else ("market", "url")
+    rows = decode_master_records(latest_valid_records(master_records(raw), per))
     if latest_as_of_only:
         last = rows.agg(F.max("as_of").alias("as_of"))
         rows = rows.join(F.broadcast(last), "as_of", "left_semi")

@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import indicators, market, screens, signals, trading
+from bourse.plans import indicators, ingest, market, screens, signals, trading
 
 ORACLE_SQL = {
     "sector_flow_screen": screens.SECTOR_FLOW_SCREEN_SQL,
@@ -45,4 +45,5 @@ ORACLE_SQL = {
     "cash_ledger": trading.CASH_LEDGER_SQL,
     "position_ledger": trading.POSITION_LEDGER_SQL,
     "stop_loss_exits": trading.STOP_LOSS_EXITS_SQL,
+    "stale_tables": ingest.STALE_TABLES_SQL,
 }

@@ -184,7 +184,7 @@ def flow_columns(measures: dict[str, tuple[Column, Column, Column]]) -> list[Col
     return out
 
 
-def listed_flow_rows(rows: DataFrame) -> DataFrame:
+def listed_flow_rows(rows: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """19-cell rows: buy and sell of the five base classes; foreigner and
     dealer are sums; every balance is buy - sell."""
     base = {
@@ -198,12 +198,12 @@ def listed_flow_rows(rows: DataFrame) -> DataFrame:
     bs["foreigner"] = (bs["foreign_investor"][0] + bs["foreign_dealer_self"][0], bs["foreign_investor"][1] + bs["foreign_dealer_self"][1])
     bs["dealer"] = (bs["dealer_self"][0] + bs["dealer_hedging"][0], bs["dealer_self"][1] + bs["dealer_hedging"][1])
     measures = {k: (b, s, b - s) for k, (b, s) in bs.items()}
-    return rows.select(F.col("as_of").alias("date"), F.trim(cell(0)).alias("stock_id"), *flow_columns(measures))
+    return rows.select(F.col("as_of").alias("date"), F.trim(cell(0)).alias("stock_id"), *flow_columns(measures), *extra)
 
 
-def listed_reported_dealer_net(rows: DataFrame) -> Column:
-    """The dealer net as the listed feed reports it (cell 11)."""
-    return number(cell(11))
+def reported_dealer_net() -> Column:
+    """The dealer net as the listed flow feed reports it (cell 11)."""
+    return number(cell(11)).alias("reported_dealer_net")
 
 
 def otc_flow_rows(rows: DataFrame) -> DataFrame:
@@ -354,10 +354,11 @@ def csv_bodies(records: DataFrame) -> DataFrame:
     return records.where(F.col("rec_no").isNull() | (F.col("rec_no") == -1)).select(*PAYLOAD_KEY, "status")
 
 
-def latest_valid_records(records: DataFrame) -> DataFrame:
-    """Records of the latest-fetched valid body per (market, as_of, url)."""
+def latest_valid_records(records: DataFrame, per: Sequence[str] = ("market", "as_of", "url")) -> DataFrame:
+    """Records of the latest-fetched valid body per (market, as_of, url)
+    (or per the given key columns)."""
     bodies = csv_bodies(records).where(F.col("status") == "ok")
-    w = Window.partitionBy("market", "as_of", "url").orderBy(F.col("fetched_at").desc())
+    w = Window.partitionBy(*per).orderBy(F.col("fetched_at").desc())
     best = bodies.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*PAYLOAD_KEY)
     return records.where(F.col("rec_no") >= 0).join(best, list(PAYLOAD_KEY), "left_semi")
 

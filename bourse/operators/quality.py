@@ -7,24 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Price-row rules, in the order reported.
-PRICE_RULES: tuple[tuple[str, Column], ...] = (
-    ("null_stock_id", F.col("stock_id").isNull()),
-    ("id_too_long", F.length("stock_id") > 6),
-    ("negative", (F.col("volume") < 0) | (F.col("value") < 0) | (F.col("turnover") < 0)),
-    (
-        "prices_without_volume",
-        (F.col("volume") == 0)
-        & (
-            F.col("open").isNotNull()
-            | F.col("high").isNotNull()
-            | F.col("low").isNotNull()
-            | F.col("close").isNotNull()
-        ),
-    ),
-    ("high_below_low", F.col("high") < F.col("low")),
-    ("close_outside_range", (F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
-)
+
+def price_rules() -> tuple[tuple[str, Column], ...]:
+    """Price-row rules (name, condition), in the order reported."""
+    any_price = F.col("open").isNotNull() | F.col("high").isNotNull() | F.col("low").isNotNull() | F.col("close").isNotNull()
+    return (
+        ("null_stock_id", F.col("stock_id").isNull()),
+        ("id_too_long", F.length("stock_id") > 6),
+        ("negative", (F.col("volume") < 0) | (F.col("value") < 0) | (F.col("turnover") < 0)),
+        ("prices_without_volume", (F.col("volume") == 0) & any_price),
+        ("high_below_low", F.col("high") < F.col("low")),
+        ("close_outside_range", (F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
+    )
 
 
 def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
@@ -34,9 +28,9 @@ def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
     )
 
 
-def check_constraints(df: DataFrame, rules: Sequence[tuple[str, Column]] = PRICE_RULES) -> DataFrame:
+def check_constraints(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """``df`` with a ``broken`` array column of fired rule names."""
-    return df.withColumn("broken", broken_rules(rules))
+    return df.withColumn("broken", broken_rules(rules if rules is not None else price_rules()))
 
 
 def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:

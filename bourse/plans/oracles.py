@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import indicators, ingest, market, screens, signals, trading
+from bourse.plans import indicators, ingest, market, quality, screens, signals, trading
 
 ORACLE_SQL = {
     "sector_flow_screen": screens.SECTOR_FLOW_SCREEN_SQL,
@@ -46,4 +46,7 @@ ORACLE_SQL = {
     "position_ledger": trading.POSITION_LEDGER_SQL,
     "stop_loss_exits": trading.STOP_LOSS_EXITS_SQL,
     "stale_tables": ingest.STALE_TABLES_SQL,
+    "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
+    "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,
+    "stream_sector_alerts": screens.SECTOR_FLOW_SCREEN_SQL,
 }

@@ -46,24 +46,24 @@ def firing_groups(nets: DataFrame, axis: DataFrame, members: DataFrame, group_co
     return streak.where("fires").select("date", *group_cols, "flow")
 
 
-def sector_flow_screen(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE, streak: int = 3) -> DataFrame:
-    """Industries whose net three-institution flow rose ``streak`` sessions
-    running, each one's top stock that day and its quote, for every date.
+def sector_screen(flows: DataFrame, category: DataFrame, prices: DataFrame, source: str = DEFAULT_SOURCE, streak: int = 3) -> DataFrame:
+    """The sector screen over given flow, taxonomy and price frames.
 
     A stock leading several industries on a date is one row; ``industries``
     lists them sorted and joined by '/'.
     """
-    flows = _flows(spark, root)
+    flows = flows.select(*NET_INPUTS)
     nets = net_flow(flows)
     axis = date_axis(flows)
-    members = memberships(read_table(spark, root, "stock_category"), source)
+    members = memberships(category, source)
     firing = firing_groups(nets, axis, members, INDUSTRY, streak)
     leaders = group_leaders(firing, nets, members, INDUSTRY)
     folded = leaders.groupBy("date", "stock_id").agg(
         F.array_join(F.sort_array(F.collect_set("industry_name")), "/").alias("industries"),
         F.max("net").alias("net_flow"),
     )
-    out = folded.join(_quotes(spark, root), ["date", "stock_id"])
+    quotes = prices.select("date", "stock_id", *QUOTE_COLUMNS).distinct()
+    out = folded.join(quotes, ["date", "stock_id"])
     return out.select(
         "date",
         "stock_id",
@@ -74,6 +74,18 @@ def sector_flow_screen(spark: SparkSession, root: str, source: str = DEFAULT_SOU
     )
 
 
+def sector_flow_screen(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE, streak: int = 3) -> DataFrame:
+    """Industries whose net three-institution flow rose ``streak`` sessions
+    running, each one's top stock that day and its quote, for every date."""
+    return sector_screen(
+        _flows(spark, root),
+        read_table(spark, root, "stock_category"),
+        read_table(spark, root, "daily_stock_price", ("date", "stock_id", *QUOTE_COLUMNS)),
+        source,
+        streak,
+    )
+
+
 def subindustry_flow_screen(
     spark: SparkSession, root: str, source: str = DEFAULT_SOURCE, streak: int = 3
 ) -> DataFrame:

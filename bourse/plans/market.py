@@ -65,7 +65,9 @@ def missing_quote_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_most_active(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Per date, the k stocks with the largest traded value."""
-    p = _prices(spark, root, ("date", "stock_id", "value")).distinct().where(F.col("value").isNotNull())
+    p = _prices(spark, root, ("date", "stock_id", "value")).distinct().where(
+        F.col("value").isNotNull() & F.col("stock_id").isNotNull()
+    )
     ranked = top_n_per_group(p, ["date"], [F.col("value").desc(), F.col("stock_id")], k, "rank")
     return ranked.select("date", F.col("rank").cast("int"), "stock_id", "value")
 
@@ -157,7 +159,8 @@ WHERE NOT EXISTS (SELECT 1 FROM daily_stock_price p WHERE p.stock_id = s.stock_i
 DAILY_MOST_ACTIVE_SQL = """
 SELECT date, rank::INTEGER AS rank, stock_id, value FROM (
   SELECT *, row_number() OVER (PARTITION BY date ORDER BY value DESC, stock_id) AS rank
-  FROM (SELECT DISTINCT date, stock_id, value FROM daily_stock_price WHERE value IS NOT NULL))
+  FROM (SELECT DISTINCT date, stock_id, value FROM daily_stock_price
+        WHERE value IS NOT NULL AND stock_id IS NOT NULL))
 WHERE rank <= 20
 """
 

@@ -159,7 +159,7 @@ def industry_flow_matrix(spark: SparkSession, root: str, source: str = DEFAULT_S
 
 def top_net_buyers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per date, the k stocks with the largest non-NULL net flow."""
-    nets = net_flow(_flows(spark, root)).where(F.col("net").isNotNull())
+    nets = net_flow(_flows(spark, root)).where(F.col("net").isNotNull() & F.col("stock_id").isNotNull())
     ranked = top_n_per_group(nets, ["date"], [F.col("net").desc(), F.col("stock_id")], k, "rank")
     return ranked.select("date", F.col("rank").cast("int"), "stock_id", F.col("net").alias("net_flow"))
 
@@ -364,7 +364,7 @@ TOP_NET_BUYERS_SQL = f"""
 WITH {_NETS_SQL},
 r AS (SELECT date, stock_id, net,
              row_number() OVER (PARTITION BY date ORDER BY net DESC, stock_id) AS rank
-      FROM nets WHERE net IS NOT NULL)
+      FROM nets WHERE net IS NOT NULL AND stock_id IS NOT NULL)
 SELECT date, rank::INTEGER AS rank, stock_id, net AS net_flow FROM r WHERE rank <= 10
 """
 

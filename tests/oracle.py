@@ -69,10 +69,18 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
-def compare(spark_df, root: str, sql: str, rel: float = 1e-9) -> tuple[bool, str]:
-    """True when both sides hold the same multiset of rows (floats within rel)."""
+def compare(spark_df, root: str, sql: str, rel: float = 1e-9, exclude_sql: str | None = None, key: str = "stock_id") -> tuple[bool, str]:
+    """True when both sides hold the same multiset of rows (floats within rel).
+
+    ``exclude_sql`` lists ``key`` values whose result is not defined by the
+    job's rules (e.g. a stock with conflicting rows); both sides drop them.
+    """
     got = spark_df.toPandas()
     want = duckdb_frame(root, sql)
+    if exclude_sql:
+        drop = set(duckdb_frame(root, exclude_sql)[key].dropna())
+        got = got[~got[key].isin(drop)]
+        want = want[~want[key].isin(drop)]
     cols = list(got.columns)
     if list(want.columns) != cols:
         return False, f"columns differ: {cols} vs {list(want.columns)}"

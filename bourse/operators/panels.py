@@ -27,28 +27,39 @@ def number_axis(dates: DataFrame, name: str = "axis_no") -> DataFrame:
     window runs over a few thousand rows whatever the fact table's size.
     """
     d = dates.select("date").where(F.col("date").isNotNull()).distinct()
-    return d.withColumn(name, F.row_number().over(Window.orderBy("date")).cast("int"))
+    # Cached: an axis is small and is probed (bounds, size) and joined
+    # several times by one job.
+    return d.withColumn(name, F.row_number().over(Window.orderBy("date")).cast("int")).cache()
 
 
 def day_index(axis: DataFrame, starts: DataFrame, name: str = "axis_no") -> DataFrame:
-    """(day, before): for every calendar day from the earliest of ``starts``
-    and the axis through the day after the last axis date, the number of axis
-    dates strictly before it.
-
-    ``starts`` is a one-column frame of dates (interval bounds) used only to
-    extend the range downwards.
+    """(day, before, total): for every calendar day from the earliest of
+    ``starts`` and the axis through the later of the last start and the day
+    after the last axis date, the number of axis dates strictly before it;
+    ``total`` is the axis size.
+
+    The bounds come from one aggregate and the days from ``sequence``, so the
+    index is built without any driver round trip; it has one row per calendar
+    day and is meant to be broadcast.
     """
-    first_start = starts.agg(F.min(starts.columns[0])).first()[0]
-    span = axis.agg(F.min("date"), F.max("date")).first()
-    if span[0] is None:
-        return axis.sparkSession.createDataFrame([], "day date, before int")
-    d0 = min(x for x in (first_start, span[0]) if x is not None)
-    days = axis.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(d0), F.date_add(F.lit(span[1]), 1))).alias("day")
+    col = starts.columns[0]
+    points = starts.select(F.col(col).alias("d")).unionByName(axis.select(F.col("date").alias("d"))).unionByName(
+        axis.select(F.date_add("date", 1).alias("d"))
+    )
+    bounds = points.where(F.col("d").isNotNull()).agg(F.min("d").alias("d0"), F.max("d").alias("d1"))
+    days = bounds.select(
+        F.explode(
+            F.when(F.col("d0") <= F.col("d1"), F.sequence("d0", "d1")).otherwise(F.array().cast("array<date>"))
+        ).alias("day")
     )
     marks = days.join(F.broadcast(axis.select(F.col("date").alias("day"), F.lit(1).alias("_on"))), "day", "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return marks.select("day", F.coalesce(F.sum("_on").over(w), F.lit(0)).cast("int").alias("before"))
+    out = marks.select(
+        "day",
+        F.coalesce(F.sum("_on").over(w), F.lit(0)).cast("int").alias("before"),
+        F.coalesce(F.sum("_on").over(Window.partitionBy()), F.lit(0)).cast("int").alias("total"),
+    )
+    return out.cache()
 
 
 def expand_intervals(
@@ -65,22 +76,15 @@ def expand_intervals(
     axis positions by equi-joins on the broadcast day index, so no range join
     or Cartesian product is planned.
     """
-    total = axis.agg(F.max("axis_no")).first()[0] or 0
-    idx = day_index(axis, intervals.select(start).where(F.col(start).isNotNull()))
-    idx = F.broadcast(idx)
-    lo = idx.select(F.col("day").alias("_s"), (F.col("before") + 1).alias("_lo"))
+    idx = F.broadcast(day_index(axis, intervals.select(start).where(F.col(start).isNotNull())))
+    lo = idx.select(F.col("day").alias("_s"), (F.col("before") + 1).alias("_lo"), F.col("total").alias("_total"))
     hi = idx.select(F.col("day").alias("_e"), F.col("before").alias("_hi"))
     iv = intervals.where(F.col(start).isNotNull()).select(
         *keep, F.col(start).alias("_s"), F.col(end).alias("_e")
     )
-    iv = iv.join(lo, "_s", "left").join(hi, "_e", "left")
-    # Bounds beyond the index: starts after the last axis date get an empty
-    # range; open or far ends run to the last axis date.
-    iv = iv.select(
-        *keep,
-        F.coalesce("_lo", F.lit(total + 1)).alias("_lo"),
-        F.coalesce("_hi", F.lit(total)).alias("_hi"),
-    ).where(F.col("_lo") <= F.col("_hi"))
+    iv = iv.join(lo, "_s").join(hi, "_e", "left")
+    # Open ends, and ends past the index, run to the last axis date.
+    iv = iv.select(*keep, "_lo", F.coalesce("_hi", "_total").alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
     pos = iv.select(*keep, F.explode(F.sequence("_lo", "_hi")).alias("axis_no"))
     return pos.join(F.broadcast(axis), "axis_no")
 

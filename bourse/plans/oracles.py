@@ -45,6 +45,7 @@ ORACLE_SQL = {
     "cash_ledger": trading.CASH_LEDGER_SQL,
     "position_ledger": trading.POSITION_LEDGER_SQL,
     "stop_loss_exits": trading.STOP_LOSS_EXITS_SQL,
+    "mark_to_market": trading.MARK_TO_MARKET_SQL,
     "stale_tables": ingest.STALE_TABLES_SQL,
     "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
     "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,

@@ -149,10 +149,9 @@ def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: in
     or (portfolio, session) and the work is proportional to the position-days.
     """
     flows = fill_cash_flows(spark, root)
-    prices = read_table(spark, root, "daily_stock_price", ("date", "stock_id", "close")).where(
-        F.col("close").isNotNull() & F.col("stock_id").isNotNull()
-    )
-    span = prices.agg(F.min("date"), F.max("date")).first()
+    stored = read_table(spark, root, "daily_stock_price", ("date", "stock_id", "close"))
+    span = stored.agg(F.min("date"), F.max("date")).first()
+    prices = stored.where(F.col("close").isNotNull() & F.col("stock_id").isNotNull())
     first_fill = flows.agg(F.min("date")).first()[0]
     if span[1] is None or first_fill is None:
         return spark.createDataFrame(
@@ -401,3 +400,38 @@ SELECT x.strategy_name, x.stock_id, x.date_buy, x.open, x.exit_date, x.reason, c
        c.close::DOUBLE * (1 - 0.000475) / (x.open::DOUBLE * (1 + 0.000475)) - 1 AS trip_return
 FROM x LEFT JOIN pp c ON c.date = x.exit_date AND c.stock_id = x.stock_id
 """
+
+MARK_TO_MARKET_SQL = f"""
+WITH {_FILLS_SQL},
+b AS (SELECT min(date) AS d0, max(date) AS d1 FROM daily_stock_price),
+c AS (
+  SELECT d::DATE AS date FROM generate_series((SELECT least(d0, (SELECT min(date) FROM f)) FROM b),
+                                              (SELECT d1 FROM b), INTERVAL 1 DAY) t(d)
+  WHERE isodow(d) <= 5 AND d::DATE NOT IN (SELECT date FROM closed_date WHERE date IS NOT NULL)),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM c),
+fs AS (SELECT cf.*, (SELECT min(n) FROM cal WHERE cal.date >= cf.date) AS n FROM cf),
+pf AS (SELECT portfolio_id, min(n) AS n0 FROM fs GROUP BY portfolio_id),
+dense AS (SELECT pf.portfolio_id, cal.n, cal.date FROM pf JOIN cal ON cal.n >= pf.n0),
+cash AS (
+  SELECT d.portfolio_id, d.n, d.date,
+         (1000000 + coalesce((SELECT sum(cash_flow) FROM fs WHERE fs.portfolio_id = d.portfolio_id AND fs.n <= d.n), 0))::DECIMAL(24,6) AS cash
+  FROM dense d),
+hold AS (
+  SELECT d.portfolio_id, d.n, fs.stock_id,
+         sum(CASE WHEN fs.side = 'buy' THEN fs.lots ELSE -fs.lots END) AS lots
+  FROM dense d JOIN fs ON fs.portfolio_id = d.portfolio_id AND fs.n <= d.n
+  GROUP BY ALL HAVING sum(CASE WHEN fs.side = 'buy' THEN fs.lots ELSE -fs.lots END) > 0),
+q AS (SELECT p.stock_id, cal.n, max(p.close) AS close FROM daily_stock_price p JOIN cal USING (date)
+      WHERE p.close IS NOT NULL AND p.stock_id IS NOT NULL GROUP BY ALL),
+val AS (
+  SELECT h.portfolio_id, h.n, h.stock_id, h.lots,
+         coalesce((SELECT arg_max(q.close, q.n) FROM q WHERE q.stock_id = h.stock_id AND q.n BETWEEN h.n - 5 AND h.n), 0) AS px
+  FROM hold h),
+book AS (SELECT portfolio_id, n, sum(lots * 1000 * px) AS sv, list_sort(list(DISTINCT stock_id)) AS held_ids
+         FROM val GROUP BY ALL),
+sold AS (SELECT portfolio_id, n, list_sort(list(DISTINCT stock_id)) AS sold_ids FROM fs WHERE side = 'sell' GROUP BY ALL)
+SELECT c.portfolio_id, c.date, c.cash, coalesce(b.sv, 0)::DECIMAL(24,6) AS stock_value,
+       (c.cash + coalesce(b.sv, 0))::DECIMAL(24,6) AS total,
+       coalesce(b.held_ids, []::VARCHAR[]) AS held_ids, coalesce(s.sold_ids, []::VARCHAR[]) AS sold_ids
+FROM cash c LEFT JOIN book b USING (portfolio_id, n) LEFT JOIN sold s USING (portfolio_id, n)
+"""

@@ -120,7 +120,7 @@ def json_bodies(raw: DataFrame, feed: str, market: str) -> DataFrame:
     widths_ok = F.coalesce(F.forall(F.coalesce(rows, F.array().cast("array<array<string>>")), lambda r: F.size(r) == width), F.lit(True))
     if market == "listed":
         no_data = F.coalesce(F.col("_j.stat") != "OK", F.lit(True))
-        header_ok = F.size(F.col(f"_j.{header_key}")) == width if feed == "quotes" else F.lit(True)
+        header_ok = F.size(F.col(f"_j.{header_key}")) == width
         layout_ok = widths_ok & F.coalesce(header_ok, F.lit(False))
     else:
         no_data = F.coalesce(F.size(rows) == 0, F.lit(True))

@@ -187,3 +187,44 @@ def quarantine(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows set aside by a check to ``{folder}/{name}.parquet`` and
     return them as stored."""
     return write_new(df, folder, name)
+
+
+def create_table(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame:
+    """Create an empty table with ``schema`` unless it already exists;
+    returns the table."""
+    path = table_dir(target, name)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        return spark.read.schema(schema).parquet(path)
+
+
+def insert_rows(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Append ``df`` to a table and return the inserted rows as written (a
+    separate staging copy, so the result does not re-read the whole table)."""
+    stage = f"{table_dir(target, name)}/_insert-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(stage)
+    inserted = df.sparkSession.read.parquet(stage)
+    inserted.write.mode("append").parquet(table_dir(target, name))
+    return inserted
+
+
+def update_where(current: DataFrame, keys: DataFrame, column: str, value, target: str, name: str) -> DataFrame:
+    """Set ``column`` to ``value`` on the rows whose key columns match a row of
+    ``keys``, writing the result as a new version of the table."""
+    on = keys.columns
+    marked = current.join(keys.distinct().withColumn("_hit", F.lit(True)), on, "left")
+    updated = marked.withColumn(column, F.when(F.col("_hit"), F.lit(value)).otherwise(F.col(column))).drop("_hit")
+    return write_versioned(updated.select(*current.columns), target, name)
+
+
+def delete_where(current: DataFrame, cond, target: str, name: str) -> DataFrame:
+    """Remove the rows where ``cond`` holds (NULL counts as false), write the
+    rest as a new version of the table and return the removed rows."""
+    hit = F.coalesce(cond, F.lit(False))
+    removed = current.where(hit)
+    stage = f"{table_dir(target, name)}/_deleted-{uuid.uuid4().hex[:12]}"
+    removed.write.mode("overwrite").parquet(stage)
+    write_versioned(current.where(~hit), target, name)
+    return current.sparkSession.read.parquet(stage)

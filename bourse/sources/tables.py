@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -108,3 +108,43 @@ def payloads(spark: SparkSession, root: str, feed: str | None = None, market: st
     if market is not None:
         df = df.where(F.col("market") == market)
     return df
+
+
+# Measures a strategy can ask for by name: (table, column). Monthly revenue
+# and fundamentals are aligned to sessions by their own point-in-time rules
+# (see the signals plans); these are the daily ones.
+MEASURES = {
+    "foreign_net": ("daily_institution_trade", "foreigner_balance"),
+    "trust_net": ("daily_institution_trade", "investment_trust_balance"),
+    "dealer_net": ("daily_institution_trade", "dealer_balance"),
+    "volume": ("daily_stock_price", "volume"),
+    "value": ("daily_stock_price", "value"),
+    "close": ("daily_stock_price", "close"),
+    "open": ("daily_stock_price", "open"),
+    "roe": ("fundamentals", "roe"),
+    "pb": ("fundamentals", "pb"),
+}
+
+
+def scan_table(
+    spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None, where: Column | None = None
+) -> DataFrame:
+    """A stored table with optional projection and predicate (both reach the
+    Parquet scan)."""
+    df = read_table(spark, root, name, columns)
+    return df.where(where) if where is not None else df
+
+
+def load_panel(
+    spark: SparkSession, root: str, measure: str, start=None, end=None, ids: Iterable[str] | None = None
+) -> DataFrame:
+    """A named measure as a panel (date, stock_id, value), filtered at the scan."""
+    table, column = MEASURES[measure]
+    df = read_table(spark, root, table, ("date", "stock_id", column))
+    if start is not None:
+        df = df.where(F.col("date") >= F.lit(str(start)).cast("date"))
+    if end is not None:
+        df = df.where(F.col("date") <= F.lit(str(end)).cast("date"))
+    if ids is not None:
+        df = df.where(F.col("stock_id").isin(list(ids)))
+    return df.select("date", "stock_id", F.col(column).alias("value")).distinct()

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from bourse.session import run_dir
 from bourse.sinks.tables import quarantine
 from bourse.sources.payloads import (
+    LISTED_SUMMARY_LABELS,
+    OTC_SUMMARY_LABELS,
     HOLIDAY_DATE,
     HOLIDAY_DATE_OLD,
     HOLIDAY_NAME,
@@ -169,3 +171,137 @@ def listing_changes(spark: SparkSession, root: str) -> DataFrame:
     gone = current.join(snap, "stock_id", "left_anti").withColumn("change", F.lit("delisted"))
     new = snap.join(current, "stock_id", "left_anti").withColumn("change", F.lit("new"))
     return gone.unionByName(new)
+
+
+# ------------------------------------------------------------------ SQL statements
+#
+# DuckDB statements of what the JSON decoders return, written from the feed
+# layouts independently of the Spark parsing, as checks of the decoders.
+
+
+def _json_bodies_sql(feed: str, market: str) -> str:
+    rows_key, header_key, width = JSON_LAYOUTS[(feed, market)]
+    widths = f"coalesce(list_bool_and(list_transform(rows, lambda x: len(x) = {width})), true)"
+    if market == "listed":
+        valid = f"stat = 'OK' AND json_array_length(json_extract(body, '$.{header_key}')) = {width} AND {widths}"
+    else:
+        valid = f"len(rows) > 0 AND {widths}"
+    return f"""
+p AS (
+  SELECT as_of, fetched_at, url, body, json_extract_string(body, '$.stat') AS stat,
+         TRY_CAST(json_extract(body, '$.{rows_key}') AS VARCHAR[][]) AS rows
+  FROM landed_payloads
+  WHERE feed = '{feed}' AND market = '{market}' AND json_valid(body)),
+best AS (
+  SELECT * FROM p WHERE rows IS NOT NULL AND {valid}
+  QUALIFY row_number() OVER (PARTITION BY as_of, url ORDER BY fetched_at DESC) = 1),
+r AS (SELECT as_of, fetched_at, unnest(rows) AS c FROM best)"""
+
+
+def _n(i: int, t: str = "BIGINT") -> str:
+    return f"TRY_CAST(replace(trim(c[{i + 1}]), ',', '') AS {t})"
+
+
+def _roc(i: int) -> str:
+    parts = f"string_split(trim(c[{i + 1}]), '/')"
+    return (
+        f"TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST({parts}[1] AS INTEGER) + 1911, "
+        f"TRY_CAST({parts}[2] AS INTEGER), TRY_CAST({parts}[3] AS INTEGER)) AS DATE)"
+    )
+
+
+_P = "DECIMAL(7,2)"
+
+DECODE_LISTED_QUOTES_SQL = f"""
+WITH {_json_bodies_sql("quotes", "listed")}
+SELECT DISTINCT as_of AS date, trim(c[1]) AS stock_id, {_n(2)} AS volume, {_n(4)} AS value,
+  {_n(5, _P)} AS open, {_n(6, _P)} AS high, {_n(7, _P)} AS low, {_n(8, _P)} AS close,
+  (CASE WHEN trim(regexp_extract(c[10], '>([^<]*)<', 1)) = '-' THEN -1 ELSE 1 END * {_n(10, _P)})::{_P} AS spread,
+  {_n(3)} AS turnover
+FROM r
+"""
+
+DECODE_OTC_QUOTES_SQL = f"""
+WITH {_json_bodies_sql("quotes", "otc")}
+SELECT DISTINCT as_of AS date, trim(c[1]) AS stock_id, {_n(7)} AS volume, {_n(8)} AS value,
+  {_n(4, _P)} AS open, {_n(5, _P)} AS high, {_n(6, _P)} AS low, {_n(2, _P)} AS close,
+  CASE WHEN regexp_matches(c[4], '[0-9]') THEN {_n(3, _P)} END AS spread, {_n(9)} AS turnover
+FROM r
+"""
+
+
+def _flow_sql(cells: dict[str, tuple[str, str, str]]) -> str:
+    out = []
+    for c in ("foreigner", "foreign_investor", "foreign_dealer_self", "dealer", "dealer_self", "dealer_hedging", "investment_trust"):
+        b, s, n = cells[c]
+        out += [f"{b} AS {c}_buy", f"{s} AS {c}_sell", f"{n} AS {c}_balance"]
+    return ",\n  ".join(out)
+
+
+def _listed_flow_cells() -> dict[str, tuple[str, str, str]]:
+    base = {"foreign_investor": (2, 3), "foreign_dealer_self": (5, 6), "investment_trust": (8, 9), "dealer_self": (12, 13), "dealer_hedging": (15, 16)}
+    cells = {k: (_n(b), _n(s), f"({_n(b)} - {_n(s)})") for k, (b, s) in base.items()}
+    for total, (x, y) in {"foreigner": ("foreign_investor", "foreign_dealer_self"), "dealer": ("dealer_self", "dealer_hedging")}.items():
+        b = f"({cells[x][0]} + {cells[y][0]})"
+        s = f"({cells[x][1]} + {cells[y][1]})"
+        cells[total] = (b, s, f"({b} - {s})")
+    return cells
+
+
+DECODE_LISTED_FLOWS_SQL = f"""
+WITH {_json_bodies_sql("flows", "listed")}
+SELECT DISTINCT as_of AS date, trim(c[1]) AS stock_id,
+  {_flow_sql(_listed_flow_cells())}
+FROM r
+"""
+
+DECODE_OTC_FLOWS_SQL = f"""
+WITH {_json_bodies_sql("flows", "otc")}
+SELECT DISTINCT as_of AS date, trim(c[1]) AS stock_id,
+  {_flow_sql({k: (_n(i), _n(i + 1), _n(i + 2)) for k, i in {"foreign_investor": 2, "foreign_dealer_self": 5, "foreigner": 8, "investment_trust": 11, "dealer_self": 14, "dealer_hedging": 17, "dealer": 20}.items()})}
+FROM r
+"""
+
+
+def _totals_sql(market: str) -> str:
+    return f"""
+WITH {_json_bodies_sql("totals", market)}
+SELECT date, volume, value, turnover, "index", spread FROM (
+  SELECT {_roc(0)} AS date, {_n(1)} AS volume, {_n(2)} AS value, {_n(3)} AS turnover,
+         {_n(4, _P)} AS "index", {_n(5, _P)} AS spread, fetched_at FROM r)
+WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC) = 1
+"""
+
+
+def _index_sql(market: str) -> str:
+    d = _roc(0) if market == "listed" else "TRY_CAST(strptime(trim(c[1]), '%Y/%m/%d') AS DATE)"
+    q = "DECIMAL(8,2)"
+    return f"""
+WITH {_json_bodies_sql("index", market)}
+SELECT date, open, high, low, close FROM (
+  SELECT {d} AS date, {_n(1, q)} AS open, {_n(2, q)} AS high, {_n(3, q)} AS low, {_n(4, q)} AS close, fetched_at FROM r)
+WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC) = 1
+"""
+
+
+def _summary_sql(market: str) -> str:
+    labels = LISTED_SUMMARY_LABELS if market == "listed" else OTC_SUMMARY_LABELS
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items())
+    label = "trim(c[1])" if market == "listed" else "regexp_replace(trim(replace(c[1], '　', '')), '\\(元\\)$', '')"
+    balance = _n(3) if market == "listed" else f"({_n(1)} - {_n(2)})"
+    return f"""
+WITH {_json_bodies_sql("flow_summary", market)}
+SELECT * FROM (
+  SELECT as_of AS date, CASE {label} {cases} END AS class, {_n(1)} AS buy, {_n(2)} AS sell, {balance} AS balance FROM r)
+WHERE class IS NOT NULL
+"""
+
+
+DECODE_LISTED_TOTALS_SQL = _totals_sql("listed")
+DECODE_OTC_TOTALS_SQL = _totals_sql("otc")
+DECODE_LISTED_INDEX_SQL = _index_sql("listed")
+DECODE_OTC_INDEX_SQL = _index_sql("otc")
+DECODE_LISTED_FLOW_SUMMARY_SQL = _summary_sql("listed")
+DECODE_OTC_FLOW_SUMMARY_SQL = _summary_sql("otc")

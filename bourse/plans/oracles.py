@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import indicators, ingest, market, quality, screens, signals, trading
+from bourse.plans import feeds, indicators, ingest, market, quality, screens, signals, trading
 
 ORACLE_SQL = {
     "sector_flow_screen": screens.SECTOR_FLOW_SCREEN_SQL,
@@ -46,6 +46,16 @@ ORACLE_SQL = {
     "position_ledger": trading.POSITION_LEDGER_SQL,
     "stop_loss_exits": trading.STOP_LOSS_EXITS_SQL,
     "mark_to_market": trading.MARK_TO_MARKET_SQL,
+    "decode_listed_quotes": feeds.DECODE_LISTED_QUOTES_SQL,
+    "decode_otc_quotes": feeds.DECODE_OTC_QUOTES_SQL,
+    "decode_listed_flows": feeds.DECODE_LISTED_FLOWS_SQL,
+    "decode_otc_flows": feeds.DECODE_OTC_FLOWS_SQL,
+    "decode_listed_totals": feeds.DECODE_LISTED_TOTALS_SQL,
+    "decode_otc_totals": feeds.DECODE_OTC_TOTALS_SQL,
+    "decode_listed_index": feeds.DECODE_LISTED_INDEX_SQL,
+    "decode_otc_index": feeds.DECODE_OTC_INDEX_SQL,
+    "decode_listed_flow_summary": feeds.DECODE_LISTED_FLOW_SUMMARY_SQL,
+    "decode_otc_flow_summary": feeds.DECODE_OTC_FLOW_SUMMARY_SQL,
     "stale_tables": ingest.STALE_TABLES_SQL,
     "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
     "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,

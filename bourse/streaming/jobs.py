@@ -124,13 +124,17 @@ def stream_sector_alerts(
         first = batch.agg(F.min("date")).first()[0]
         if first is None:
             return
-        batch.repartition("date").write.mode("append").partitionBy("date").parquet(store_path)
+        # The store is partitioned by month: a daily batch appends to one
+        # partition and the recompute prunes to the months it needs.
+        month = F.date_format("date", "yyyy-MM")
+        batch.withColumn("month", month).repartition("month").write.mode("append").partitionBy("month").parquet(store_path)
         session = batch.sparkSession
         store = session.read.parquet(store_path)
         dates = store.select("date").distinct().where(F.col("date") < F.lit(first))
         w = Window.orderBy(F.col("date").desc())
-        back = dates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= streak).agg(F.min("date")).first()[0]
-        history = store.where(F.col("date") >= F.lit(back or first)).distinct()
+        back = dates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= streak).agg(F.min("date")).first()[0] or first
+        history = store.where((F.col("month") >= F.lit(back.strftime("%Y-%m"))) & (F.col("date") >= F.lit(back)))
+        history = history.drop("month").distinct()
         fresh = sector_screen(history, category, prices, source, streak).where(F.col("date") >= F.lit(first))
         old = read_current(session, target, "sector_alerts", ALERT_SCHEMA)
         keep = old.where(F.col("date") < F.lit(first)) if old is not None else None

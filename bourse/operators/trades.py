@@ -123,11 +123,20 @@ def equal_lots(buys: DataFrame, cash=CAPITAL, capital=CAPITAL, reserve_ratio=RES
     return g.withColumn("cost", cost)
 
 
-def within_budget(buys: DataFrame, cap=Decimal("200000"), commission=COMMISSION) -> DataFrame:
-    """One lot each, cheapest open first (ties to the smaller id), while the
-    cumulative cost with commission stays within ``cap``. Costs are
-    positive, so the rows under the cap are exactly the longest prefix."""
-    w = Window.partitionBy("strategy_name", "date").orderBy("price", "stock_id").rowsBetween(
+def within_budget(
+    buys: DataFrame, cap=Decimal("200000"), commission=COMMISSION, order: str = "from_low", seed: int = 0
+) -> DataFrame:
+    """One lot each, in ``order`` ('from_low': cheapest open first,
+    'from_high': dearest first, 'random': a seeded hash of the id), ties to
+    the smaller id, while the cumulative cost with commission stays within
+    ``cap``. Costs are positive, so the rows under the cap are exactly the
+    longest prefix."""
+    keys = {
+        "from_low": [F.col("price").asc()],
+        "from_high": [F.col("price").desc()],
+        "random": [F.xxhash64(F.lit(seed), F.col("stock_id"))],
+    }[order]
+    w = Window.partitionBy("strategy_name", "date").orderBy(*keys, "stock_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
     cost = (F.col("price") * F.lit(LOT) * (dec(1) + dec(commission))).cast(MONEY)

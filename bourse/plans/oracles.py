@@ -57,6 +57,7 @@ ORACLE_SQL = {
     "decode_listed_flow_summary": feeds.DECODE_LISTED_FLOW_SUMMARY_SQL,
     "decode_otc_flow_summary": feeds.DECODE_OTC_FLOW_SUMMARY_SQL,
     "stale_tables": ingest.STALE_TABLES_SQL,
+    "pending_periods": ingest.PENDING_PERIODS_SQL,
     "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
     "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,
     "stream_sector_alerts": screens.SECTOR_FLOW_SCREEN_SQL,

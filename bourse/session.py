@@ -37,16 +37,20 @@ def build_session(master: str | None = None, app_name: str = "bourse", **conf: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for staging, quarantine and reject tables.
 
-    Jobs that must cut lineage or stage output write below it, so every
-    executor sees the same files and a lost executor loses nothing.
+    It is the folder named by ``spark.checkpoint.dir`` (or the SparkContext's
+    checkpoint folder). A session without one falls back to a folder under
+    the SQL warehouse, the other location a cluster shares between
+    executors; every executor must see the same files, so that a lost
+    executor loses nothing.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can read"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can read")
+        path = f"{warehouse.rstrip('/')}/_bourse"
     return path.rstrip("/")
 
 

@@ -48,20 +48,6 @@ def trading_calendar(
     return cal.withColumn("session_no", F.row_number().over(Window.orderBy("date")).cast("int"))
 
 
-def calendar_between_facts(spark: SparkSession, closed: DataFrame, facts: DataFrame, date_col: str = "date") -> DataFrame:
-    """Numbered sessions spanning the date range of a fact table."""
-    bounds = facts.agg(F.min(date_col).alias("d0"), F.max(date_col).alias("d1"))
-    days = bounds.select(
-        F.explode(
-            F.when(F.col("d0") <= F.col("d1"), F.sequence("d0", "d1")).otherwise(
-                F.array().cast("array<date>")
-            )
-        ).alias("date")
-    )
-    cal = sessions(closed, days)
-    return cal.withColumn("session_no", F.row_number().over(Window.orderBy("date")).cast("int"))
-
-
 def day_index(days: DataFrame, cal: DataFrame) -> DataFrame:
     """(date, sessions_upto, is_session) for every calendar day of ``days``:
     the number of sessions on or before the day."""
@@ -85,28 +71,3 @@ def announcement_date(year: Column, month: Column) -> Column:
     return expr
 
 
-def first_session_on_or_after(dates: DataFrame, cal: DataFrame, date_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the first session on or after ``date_col`` (NULL if none).
-
-    Every calendar day from the earliest input date to the last session maps to
-    its next session through a dense day index (a running minimum over days in
-    reverse order), so the lookup is an equi-join on a small broadcast table.
-    """
-    tagged = dates.select(F.col(date_col).alias("d"), F.lit(False).alias("c")).unionByName(
-        cal.select(F.col("date").alias("d"), F.lit(True).alias("c"))
-    )
-    bounds = tagged.agg(F.min("d").alias("d0"), F.max(F.when(F.col("c"), F.col("d"))).alias("d1"))
-    days = bounds.select(
-        F.explode(
-            F.when(F.col("d0") <= F.col("d1"), F.sequence("d0", "d1")).otherwise(
-                F.array().cast("array<date>")
-            )
-        ).alias("_day")
-    )
-    w = Window.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    sess = cal.select(F.col("date").alias("_day"), F.col("date").alias("_sess"))
-    next_map = days.join(F.broadcast(sess), "_day", "left").select(
-        "_day", F.min("_sess").over(w).alias(out_col)
-    )
-    out = dates.join(F.broadcast(next_map), dates[date_col] == next_map["_day"], "left")
-    return out.drop("_day")

@@ -89,5 +89,3 @@ def missing_sessions(prices: DataFrame, closed: DataFrame) -> DataFrame:
     return inside.join(quoted, ["stock_id", "date"], "left_anti")
 
 
-def ordered_by_stock(order: str = "date") -> Window:
-    return Window.partitionBy("stock_id").orderBy(order)

@@ -33,14 +33,6 @@ def check_constraints(df: DataFrame, rules: Sequence[tuple[str, Column]] | None
     return df.withColumn("broken", broken_rules(rules if rules is not None else price_rules()))
 
 
-def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, failing rows with ``broken``) for a quarantine write."""
-    checked = check_constraints(df, rules)
-    good = checked.where(F.size("broken") == 0).drop("broken")
-    bad = checked.where(F.size("broken") > 0)
-    return good, bad
-
-
 def key_text(keys: Sequence[str]) -> Column:
     """Key values cast to text joined by '|' (NULL as empty)."""
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])

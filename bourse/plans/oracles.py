@@ -16,7 +16,7 @@ ORACLE_SQL = {
     "group_flow_daily": screens.GROUP_FLOW_DAILY_SQL,
     "top_net_buyers": screens.TOP_NET_BUYERS_SQL,
     "flow_buy_streaks": screens.FLOW_BUY_STREAKS_SQL,
-    "flow_balance_check": screens.FLOW_BALANCE_CHECK_SQL,
+    "flow_balance_check": quality.FLOW_BALANCE_CHECK_SQL,
     "nearest_sessions": screens.NEAREST_SESSIONS_SQL,
     "daily_returns": market.DAILY_RETURNS_SQL,
     "excess_return_vs_market": market.EXCESS_RETURN_VS_MARKET_SQL,

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.calendar import day_range, sessions
-from bourse.operators.common import bounded_broadcast
 from bourse.operators.panels import day_index, expand_intervals, number_axis
 from bourse.operators.trades import (
     CAPITAL,

@@ -59,8 +59,3 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/bourse-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the shared folder with the SparkContext so ``checkpoint()`` works."""
-    path = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(path)
-    return path

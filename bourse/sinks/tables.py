@@ -75,13 +75,6 @@ def append_watermark(
     row.write.mode("append").parquet(table_dir(target, "latest_updated_date"))
 
 
-def read_log(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.schema(WATERMARK_SCHEMA).parquet(table_dir(target, "latest_updated_date"))
-    except AnalysisException:
-        return spark.createDataFrame([], WATERMARK_SCHEMA)
-
-
 def write_versioned(df: DataFrame, target: str, name: str) -> DataFrame:
     """Write a full new version of a table and make it current in one step.
 
@@ -118,11 +111,6 @@ def write_report_csv(df: DataFrame, path: str, sep: str = ",", null_value: str =
     ).csv(path)
 
 
-def max_logged(log: DataFrame, table_name: str) -> DataFrame:
-    """One-row frame (W) with the table's largest logged latest_date."""
-    return log.where(F.col("table_name") == table_name).agg(F.max("latest_date").alias("W"))
-
-
 class Lake:
     """A lake read from ``root`` and written to ``target``.
 

@@ -11,7 +11,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 # Investor classes of the per-stock flow table, in stored column order.
 FLOW_CLASSES = (
@@ -88,16 +87,6 @@ def read_table(
     return df
 
 
-def read_table_or_empty(
-    spark: SparkSession, root: str, name: str, schema: str
-) -> DataFrame:
-    """Read a table that a job may not have written yet; empty when absent."""
-    try:
-        return spark.read.schema(schema).parquet(table_path(root, name))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def payloads(spark: SparkSession, root: str, feed: str | None = None, market: str | None = None) -> DataFrame:
     """Landed payload rows, filtered to one feed (and market) at the scan."""
     df = read_table(spark, root, "landed_payloads").withColumn(

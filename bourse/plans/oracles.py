@@ -29,6 +29,9 @@ ORACLE_SQL = {
     "trading_calendar": market.TRADING_CALENDAR_SQL,
     "stochastic_table": indicators.STOCHASTIC_TABLE_SQL,
     "price_volume_table": indicators.PRICE_VOLUME_TABLE_SQL,
+    "rsi_table": indicators.RSI_TABLE_SQL,
+    "technical_table": indicators.TECHNICAL_TABLE_SQL,
+    "macd_table": indicators.MACD_TABLE_SQL,
     "revenue_growth": signals.REVENUE_GROWTH_SQL,
     "revenue_announcement_dates": signals.REVENUE_ANNOUNCEMENT_DATES_SQL,
     "revenue_asof_panel": signals.REVENUE_ASOF_PANEL_SQL,

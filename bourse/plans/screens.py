@@ -35,8 +35,20 @@ def _flows(spark: SparkSession, root: str, columns=NET_INPUTS) -> DataFrame:
     return read_table(spark, root, "daily_institution_trade", columns)
 
 
-def _quotes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "daily_stock_price", ("date", "stock_id", *QUOTE_COLUMNS)).distinct()
+def quotes_of(prices: DataFrame, picks: DataFrame) -> DataFrame:
+    """The distinct quote rows of the picked (date, stock_id) keys.
+
+    The picks (leaders: at most one per group and date) are semi-joined into
+    the price scan before the de-duplication, so only those rows are
+    shuffled, never the whole price table; the semi join broadcasts the keys
+    when their count is proven small.
+    """
+    keys = bounded_broadcast(picks.select("date", "stock_id").distinct())
+    return prices.select("date", "stock_id", *QUOTE_COLUMNS).join(keys, ["date", "stock_id"], "left_semi").distinct()
+
+
+def _quotes(spark: SparkSession, root: str, picks: DataFrame) -> DataFrame:
+    return quotes_of(read_table(spark, root, "daily_stock_price", ("date", "stock_id", *QUOTE_COLUMNS)), picks)
 
 
 def firing_groups(nets: DataFrame, axis: DataFrame, members: DataFrame, group_cols, n: int = 3) -> DataFrame:
@@ -62,8 +74,8 @@ def sector_screen(flows: DataFrame, category: DataFrame, prices: DataFrame, sour
         F.array_join(F.sort_array(F.collect_set("industry_name")), "/").alias("industries"),
         F.max("net").alias("net_flow"),
     )
-    quotes = prices.select("date", "stock_id", *QUOTE_COLUMNS).distinct()
-    out = folded.join(quotes, ["date", "stock_id"])
+    folded = folded.cache()
+    out = folded.join(quotes_of(prices, folded), ["date", "stock_id"])
     return out.select(
         "date",
         "stock_id",
@@ -96,7 +108,8 @@ def subindustry_flow_screen(
     members = memberships(read_table(spark, root, "stock_category"), source)
     firing = firing_groups(nets, axis, members, SUBINDUSTRY, streak)
     leaders = group_leaders(firing, nets, members, SUBINDUSTRY)
-    out = leaders.join(_quotes(spark, root), ["date", "stock_id"])
+    leaders = leaders.cache()
+    out = leaders.join(_quotes(spark, root, leaders), ["date", "stock_id"])
     return out.select(
         "date",
         "industry_name",

@@ -211,24 +211,48 @@ def _roc(i: int) -> str:
 
 _P = "DECIMAL(7,2)"
 
-DECODE_LISTED_QUOTES_SQL = f"""
-WITH {_json_bodies_sql("quotes", "listed")}
-SELECT DISTINCT as_of AS date, trim(c[1]) AS stock_id, {_n(2)} AS volume, {_n(4)} AS value,
+LISTED_QUOTE_CELLS_SQL = f"""as_of AS date, trim(c[1]) AS stock_id, {_n(2)} AS volume, {_n(4)} AS value,
   {_n(5, _P)} AS open, {_n(6, _P)} AS high, {_n(7, _P)} AS low, {_n(8, _P)} AS close,
   (CASE WHEN trim(regexp_extract(c[10], '>([^<]*)<', 1)) = '-' THEN -1 ELSE 1 END * {_n(10, _P)})::{_P} AS spread,
-  {_n(3)} AS turnover
+  {_n(3)} AS turnover"""
+
+OTC_QUOTE_CELLS_SQL = f"""as_of AS date, trim(c[1]) AS stock_id, {_n(7)} AS volume, {_n(8)} AS value,
+  {_n(4, _P)} AS open, {_n(5, _P)} AS high, {_n(6, _P)} AS low, {_n(2, _P)} AS close,
+  CASE WHEN regexp_matches(c[4], '[0-9]') THEN {_n(3, _P)} END AS spread, {_n(9)} AS turnover"""
+
+DECODE_LISTED_QUOTES_SQL = f"""
+WITH {_json_bodies_sql("quotes", "listed")}
+SELECT DISTINCT {LISTED_QUOTE_CELLS_SQL}
 FROM r
 """
 
 DECODE_OTC_QUOTES_SQL = f"""
 WITH {_json_bodies_sql("quotes", "otc")}
-SELECT DISTINCT as_of AS date, trim(c[1]) AS stock_id, {_n(7)} AS volume, {_n(8)} AS value,
-  {_n(4, _P)} AS open, {_n(5, _P)} AS high, {_n(6, _P)} AS low, {_n(2, _P)} AS close,
-  CASE WHEN regexp_matches(c[4], '[0-9]') THEN {_n(3, _P)} END AS spread, {_n(9)} AS turnover
+SELECT DISTINCT {OTC_QUOTE_CELLS_SQL}
 FROM r
 """
 
 
+def quote_bodies_sql(where: str = "TRUE") -> str:
+    """Both markets' quote bodies with a validity flag, for the loads."""
+    parts = []
+    for market in ("listed", "otc"):
+        rows_key, header_key, width = JSON_LAYOUTS[("quotes", market)]
+        rows = f"TRY_CAST(json_extract(body, '$.{rows_key}') AS VARCHAR[][])"
+        widths = f"coalesce(list_bool_and(list_transform({rows}, lambda x: len(x) = {width})), true)"
+        if market == "listed":
+            cond = f"json_extract_string(body, '$.stat') = 'OK' AND json_array_length(json_extract(body, '$.{header_key}')) = {width}"
+        else:
+            cond = f"len({rows}) > 0"
+        parts.append(
+            f"""SELECT market, as_of, fetched_at, url,
+         CASE WHEN json_valid(body) THEN {rows} END AS rows,
+         CASE WHEN json_valid(body) THEN coalesce({rows} IS NOT NULL AND {cond} AND {widths}, false) ELSE false END AS ok
+  FROM landed_payloads WHERE feed = 'quotes' AND market = '{market}' AND {where}"""
+        )
+    return "\n  UNION ALL\n  ".join(parts)
+
+
 def _flow_sql(cells: dict[str, tuple[str, str, str]]) -> str:
     out = []
     for c in ("foreigner", "foreign_investor", "foreign_dealer_self", "dealer", "dealer_self", "dealer_hedging", "investment_trust"):

@@ -8,6 +8,7 @@ the Spark plans, and serve as checks of the jobs.
 from __future__ import annotations
 
 from bourse.plans import feeds, indicators, ingest, market, quality, screens, signals, trading
+from bourse.streaming import jobs as streaming
 
 ORACLE_SQL = {
     "sector_flow_screen": screens.SECTOR_FLOW_SCREEN_SQL,
@@ -61,6 +62,8 @@ ORACLE_SQL = {
     "decode_otc_flow_summary": feeds.DECODE_OTC_FLOW_SUMMARY_SQL,
     "stale_tables": ingest.STALE_TABLES_SQL,
     "pending_periods": ingest.PENDING_PERIODS_SQL,
+    "ingest_prices": ingest.INGEST_PRICES_SQL,
+    "stream_ingest_quotes": streaming.STREAM_INGEST_QUOTES_SQL,
     "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
     "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,
     "stream_sector_alerts": screens.SECTOR_FLOW_SCREEN_SQL,

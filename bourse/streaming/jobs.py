@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.operators.common import bounded_broadcast
+from bourse.plans.feeds import LISTED_QUOTE_CELLS_SQL, OTC_QUOTE_CELLS_SQL, quote_bodies_sql
 from bourse.plans.screens import DEFAULT_SOURCE, QUOTE_COLUMNS, sector_screen
 from bourse.session import run_dir
 from bourse.sinks.tables import append_watermark, read_current, replace_partitions, write_versioned
@@ -151,3 +152,15 @@ def stream_sector_alerts(
     q.awaitTermination()
     out = read_current(spark, target, "sector_alerts", ALERT_SCHEMA)
     return out if out is not None else spark.createDataFrame([], ALERT_SCHEMA)
+
+
+STREAM_INGEST_QUOTES_SQL = f"""
+WITH b AS ({quote_bodies_sql()}),
+best AS (SELECT * FROM b WHERE ok AND len(rows) > 0
+         QUALIFY row_number() OVER (PARTITION BY market, as_of, url ORDER BY fetched_at DESC) = 1),
+ready AS (SELECT as_of FROM best GROUP BY as_of HAVING count(DISTINCT market) = 2),
+r AS (SELECT market, as_of, unnest(rows) AS c FROM best WHERE as_of IN (SELECT as_of FROM ready)),
+d AS (SELECT {LISTED_QUOTE_CELLS_SQL} FROM r WHERE market = 'listed'
+      UNION ALL SELECT {OTC_QUOTE_CELLS_SQL} FROM r WHERE market = 'otc')
+SELECT DISTINCT * FROM d WHERE stock_id IN (SELECT trim(stock_id) FROM stock_info WHERE stock_id IS NOT NULL)
+"""

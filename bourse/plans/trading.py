@@ -434,3 +434,55 @@ SELECT c.portfolio_id, c.date, c.cash, coalesce(b.sv, 0)::DECIMAL(24,6) AS stock
        coalesce(b.held_ids, []::VARCHAR[]) AS held_ids, coalesce(s.sold_ids, []::VARCHAR[]) AS sold_ids
 FROM cash c LEFT JOIN book b USING (portfolio_id, n) LEFT JOIN sold s USING (portfolio_id, n)
 """
+
+
+def portfolio_drawdown(spark: SparkSession, root: str, capital=CAPITAL) -> DataFrame:
+    """Per portfolio and session: total value, daily return against the
+    previous session's total, running peak and drawdown from that peak.
+
+    Built on the daily valuation; the running peak is a running max per
+    portfolio over its sessions (one bounded group per portfolio)."""
+    v = mark_to_market(spark, root, capital).select("portfolio_id", "date", "total")
+    w = Window.partitionBy("portfolio_id").orderBy("date")
+    prev = F.lag("total").over(w)
+    peak = F.max("total").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return v.select(
+        "portfolio_id",
+        "date",
+        "total",
+        (F.try_divide(F.col("total").cast("double"), prev.cast("double")) - 1).alias("daily_return"),
+        peak.alias("peak"),
+        (F.try_divide(F.col("total").cast("double"), peak.cast("double")) - 1).alias("drawdown"),
+    )
+
+
+def strategy_trip_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per strategy: closed trips with both prices, their mean gross return
+    (exit close / entry open - 1) and mean holding period in calendar days."""
+    t = round_trips(spark, root).where(
+        F.col("date_sell").isNotNull() & F.col("open").isNotNull() & F.col("close").isNotNull() & (F.col("open") > 0)
+    )
+    ret = F.col("close").cast("double") / F.col("open").cast("double") - 1
+    return t.groupBy("strategy_name").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(ret).alias("mean_return"),
+        F.avg(F.datediff("date_sell", "date_buy").cast("double")).alias("mean_days"),
+    )
+
+
+PORTFOLIO_DRAWDOWN_SQL = f"""
+WITH v AS ({MARK_TO_MARKET_SQL})
+SELECT portfolio_id, date, total,
+       total::DOUBLE / nullif(lag(total) OVER w, 0)::DOUBLE - 1 AS daily_return,
+       max(total) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak,
+       total::DOUBLE / nullif(max(total) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)::DOUBLE - 1 AS drawdown
+FROM v WINDOW w AS (PARTITION BY portfolio_id ORDER BY date)
+"""
+
+STRATEGY_TRIP_STATS_SQL = f"""
+WITH {_SEL_SQL}
+SELECT strategy_name, count(*) AS trips, avg(close::DOUBLE / open::DOUBLE - 1) AS mean_return,
+       avg((date_sell - date_buy)::DOUBLE) AS mean_days
+FROM rt WHERE date_sell IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL AND open > 0
+GROUP BY strategy_name
+"""

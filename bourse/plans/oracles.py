@@ -14,6 +14,7 @@ ORACLE_SQL = {
     "sector_flow_screen": screens.SECTOR_FLOW_SCREEN_SQL,
     "subindustry_flow_screen": screens.SUBINDUSTRY_FLOW_SCREEN_SQL,
     "top_group_history": screens.TOP_GROUP_HISTORY_SQL,
+    "subindustry_group_history": screens.SUBINDUSTRY_GROUP_HISTORY_SQL,
     "group_flow_daily": screens.GROUP_FLOW_DAILY_SQL,
     "top_net_buyers": screens.TOP_NET_BUYERS_SQL,
     "flow_buy_streaks": screens.FLOW_BUY_STREAKS_SQL,

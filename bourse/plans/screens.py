@@ -121,32 +121,47 @@ def subindustry_flow_screen(
     )
 
 
-def top_group_history(
-    spark: SparkSession, root: str, source: str = DEFAULT_SOURCE, k: int = 10, window: int = 10
+def group_history(
+    spark: SparkSession, root: str, group_cols=INDUSTRY, source: str = DEFAULT_SOURCE, k: int = 10, window: int = 10
 ) -> DataFrame:
-    """For each axis date, the flow of its k strongest firing industries over
-    the ``window`` axis dates ending there (NULL where the group had none)."""
+    """For each axis date, the flow of its k strongest firing groups over the
+    ``window`` axis dates ending there (NULL where the group had none)."""
     flows = _flows(spark, root)
     nets = net_flow(flows)
     axis = date_axis(flows)
     members = memberships(read_table(spark, root, "stock_category"), source)
-    gf = group_flow(nets, members, INDUSTRY)
-    fired = rising_streak(gf, axis, INDUSTRY, "flow", 3).where("fires")
-    top = top_n_per_group(fired, ["date"], [F.col("flow").desc(), F.col("industry_name")], k)
+    gf = group_flow(nets, members, group_cols)
+    fired = rising_streak(gf, axis, group_cols, "flow", 3).where("fires")
+    top = top_n_per_group(fired, ["date"], [F.col("flow").desc(), *[F.col(c) for c in group_cols]], k)
     # Each anchor expands to the window's axis numbers: an equi-join on the
     # broadcast axis instead of a range join.
     hist = top.select(
         F.col("date").alias("anchor_date"),
-        "industry_name",
+        *group_cols,
         F.explode(
             F.sequence(F.greatest(F.col("axis_no") - (window - 1), F.lit(1)), F.col("axis_no"))
         ).alias("axis_no"),
     ).join(F.broadcast(axis), "axis_no")
-    return hist.join(gf.select("date", "industry_name", "flow"), ["date", "industry_name"], "left").select(
-        "anchor_date", "industry_name", "date", "flow"
+    return hist.join(gf.select("date", *group_cols, "flow"), ["date", *group_cols], "left").select(
+        "anchor_date", *group_cols, "date", "flow"
     )
 
 
+def top_group_history(
+    spark: SparkSession, root: str, source: str = DEFAULT_SOURCE, k: int = 10, window: int = 10
+) -> DataFrame:
+    """Flow history of the k strongest firing industries of every date."""
+    return group_history(spark, root, INDUSTRY, source, k, window)
+
+
+def subindustry_group_history(
+    spark: SparkSession, root: str, source: str = DEFAULT_SOURCE, k: int = 10, window: int = 10
+) -> DataFrame:
+    """Flow history of the k strongest firing (industry, sub-industry)
+    groups of every date, for the sub-industry view of the dashboard."""
+    return group_history(spark, root, SUBINDUSTRY, source, k, window)
+
+
 def group_flow_daily(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Daily net flow per industry (subindustry_name NULL) and per sub-industry."""
     nets = net_flow(_flows(spark, root))
@@ -388,3 +403,26 @@ FROM (SELECT DISTINCT date FROM daily_institution_trade)
 ORDER BY abs(date - DATE '2024-11-29'), date
 LIMIT 10
 """
+
+SUBINDUSTRY_GROUP_HISTORY_SQL = f"""
+WITH {_NETS_SQL},
+gf AS (
+  SELECT n.date, m.industry_name, m.subindustry_name, sum(n.net) AS flow
+  FROM nets n JOIN mem m USING (stock_id) WHERE n.net IS NOT NULL GROUP BY ALL),
+s AS (
+  SELECT g.*, a.axis_no,
+         lag(flow, 1) OVER w AS f1, lag(flow, 2) OVER w AS f2, lag(flow, 3) OVER w AS f3,
+         lag(a.axis_no, 3) OVER w AS a3
+  FROM gf g JOIN axis a USING (date)
+  WINDOW w AS (PARTITION BY industry_name, subindustry_name ORDER BY a.axis_no)),
+fire AS (SELECT date, industry_name, subindustry_name, axis_no, flow FROM s
+         WHERE axis_no - a3 = 3 AND flow > f1 AND f1 > f2 AND f2 > f3),
+top AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY flow DESC, industry_name, subindustry_name) AS rn
+    FROM fire) WHERE rn <= 10)
+SELECT t.date AS anchor_date, t.industry_name, t.subindustry_name, a.date, g.flow
+FROM top t
+JOIN axis a ON a.axis_no BETWEEN t.axis_no - 9 AND t.axis_no
+LEFT JOIN gf g ON g.date = a.date AND g.industry_name = t.industry_name AND g.subindustry_name = t.subindustry_name
+"""

@@ -233,11 +233,11 @@ FROM r
 """
 
 
-def quote_bodies_sql(where: str = "TRUE") -> str:
-    """Both markets' quote bodies with a validity flag, for the loads."""
+def feed_bodies_sql(feed: str, where: str = "TRUE") -> str:
+    """Both markets' bodies of a JSON feed with a validity flag, for the loads."""
     parts = []
     for market in ("listed", "otc"):
-        rows_key, header_key, width = JSON_LAYOUTS[("quotes", market)]
+        rows_key, header_key, width = JSON_LAYOUTS[(feed, market)]
         rows = f"TRY_CAST(json_extract(body, '$.{rows_key}') AS VARCHAR[][])"
         widths = f"coalesce(list_bool_and(list_transform({rows}, lambda x: len(x) = {width})), true)"
         if market == "listed":
@@ -248,11 +248,16 @@ def quote_bodies_sql(where: str = "TRUE") -> str:
             f"""SELECT market, as_of, fetched_at, url,
          CASE WHEN json_valid(body) THEN {rows} END AS rows,
          CASE WHEN json_valid(body) THEN coalesce({rows} IS NOT NULL AND {cond} AND {widths}, false) ELSE false END AS ok
-  FROM landed_payloads WHERE feed = 'quotes' AND market = '{market}' AND {where}"""
+  FROM landed_payloads WHERE feed = '{feed}' AND market = '{market}' AND {where}"""
         )
     return "\n  UNION ALL\n  ".join(parts)
 
 
+def quote_bodies_sql(where: str = "TRUE") -> str:
+    """Both markets' quote bodies with a validity flag, for the loads."""
+    return feed_bodies_sql("quotes", where)
+
+
 def _flow_sql(cells: dict[str, tuple[str, str, str]]) -> str:
     out = []
     for c in ("foreigner", "foreign_investor", "foreign_dealer_self", "dealer", "dealer_self", "dealer_hedging", "investment_trust"):
@@ -271,6 +276,12 @@ def _listed_flow_cells() -> dict[str, tuple[str, str, str]]:
     return cells
 
 
+LISTED_FLOW_CELLS_SQL = f"""as_of AS date, trim(c[1]) AS stock_id,
+  {_flow_sql(_listed_flow_cells())}"""
+
+OTC_FLOW_CELLS_SQL = f"""as_of AS date, trim(c[1]) AS stock_id,
+  {_flow_sql({k: (_n(i), _n(i + 1), _n(i + 2)) for k, i in {"foreign_investor": 2, "foreign_dealer_self": 5, "foreigner": 8, "investment_trust": 11, "dealer_self": 14, "dealer_hedging": 17, "dealer": 20}.items()})}"""
+
 DECODE_LISTED_FLOWS_SQL = f"""
 WITH {_json_bodies_sql("flows", "listed")}
 SELECT DISTINCT as_of AS date, trim(c[1]) AS stock_id,
@@ -328,3 +339,24 @@ DECODE_LISTED_INDEX_SQL = _index_sql("listed")
 DECODE_OTC_INDEX_SQL = _index_sql("otc")
 DECODE_LISTED_FLOW_SUMMARY_SQL = _summary_sql("listed")
 DECODE_OTC_FLOW_SUMMARY_SQL = _summary_sql("otc")
+
+
+def totals_cells_sql() -> str:
+    return (
+        f"{_roc(0)} AS date, {_n(1)} AS volume, {_n(2)} AS value, {_n(3)} AS turnover, "
+        f"{_n(4, _P)} AS \"index\", {_n(5, _P)} AS spread"
+    )
+
+
+def index_cells_sql(market: str) -> str:
+    d = _roc(0) if market == "listed" else "TRY_CAST(strptime(trim(c[1]), '%Y/%m/%d') AS DATE)"
+    q = "DECIMAL(8,2)"
+    return f"{d} AS date, {_n(1, q)} AS open, {_n(2, q)} AS high, {_n(3, q)} AS low, {_n(4, q)} AS close"
+
+
+def summary_cells_sql(market: str) -> str:
+    labels = LISTED_SUMMARY_LABELS if market == "listed" else OTC_SUMMARY_LABELS
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items())
+    label = "trim(c[1])" if market == "listed" else "regexp_replace(trim(replace(c[1], '　', '')), '\\(元\\)$', '')"
+    balance = _n(3) if market == "listed" else f"({_n(1)} - {_n(2)})"
+    return f"as_of AS date, CASE {label} {cases} END AS class, {_n(1)} AS buy, {_n(2)} AS sell, {balance} AS balance"

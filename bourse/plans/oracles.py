@@ -66,6 +66,10 @@ ORACLE_SQL = {
     "stale_tables": ingest.STALE_TABLES_SQL,
     "pending_periods": ingest.PENDING_PERIODS_SQL,
     "ingest_prices": ingest.INGEST_PRICES_SQL,
+    "ingest_flows": ingest.INGEST_FLOWS_SQL,
+    "ingest_flow_summary": ingest.INGEST_FLOW_SUMMARY_SQL,
+    "ingest_market_totals": ingest.INGEST_MARKET_TOTALS_SQL,
+    "ingest_indices": ingest.INGEST_INDICES_SQL,
     "stream_ingest_quotes": streaming.STREAM_INGEST_QUOTES_SQL,
     "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
     "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,

@@ -100,3 +100,17 @@ def test_flow_load_quarantines_and_reruns(spark, small_lake, scratch):
     )
     assert bad.where("size(broken) = 0").count() == 0
     assert ingest.ingest_flows(spark, small_lake, target=scratch).count() == 0
+
+
+def test_market_totals_load_through_a_later_date(spark, data_dir, scratch):
+    import os
+
+    from oracle import compare
+
+    root = os.path.join(data_dir, "sf0.01")
+    got = ingest.ingest_market_totals(spark, root, target=scratch, to_date=dt.date(2024, 12, 31))
+    sql = ingest.INGEST_MARKET_TOTALS_SQL.replace(
+        "(SELECT max(as_of) FROM landed_payloads WHERE feed = 'totals')", "DATE '2024-12-31'"
+    )
+    ok, msg = compare(got, root, sql)
+    assert ok and got.count() > 0, msg

@@ -47,7 +47,9 @@ def replace_partitions(df: DataFrame, target: str, name: str, partition_by: Sequ
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema: partition values are not re-inferred
+    # (a year stays text, an id like 00063 keeps its zeros).
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_rows(df: DataFrame, target: str, name: str) -> DataFrame:

@@ -70,3 +70,55 @@ def test_security_master_sync_and_changes(spark, small_lake, scratch):
     status = dict(zip(new["stock_id"].str.strip(), new["list_status"]))
     assert all(status[s] == "下市" for s in stored - fresh)
     assert all(status[s] == "上市" for s in fresh - stored)
+
+
+def test_save_selections_replaces_only_its_strategy(spark, small_lake, scratch):
+    from bourse.plans import signals
+
+    first = signals.save_selections(spark, small_lake, target=scratch).toPandas()
+    picked = {(r["date"], r["stock_id"]) for r in signals.flow_momentum_signal(spark, small_lake).collect()}
+    assert {(d, s) for d, s, f in zip(first["date"], first["stock_id"], first["select_status"]) if f} == picked
+    assert len(first) == first["date"].nunique() * first["stock_id"].nunique()
+    # Another strategy written to the same table stays as it was.
+    other = spark.createDataFrame([(dt.date(2024, 1, 2), "X", True)], "date date, stock_id string, select_status boolean")
+    from bourse.plans.quality import write_selections
+
+    write_selections(other, scratch, "other")
+    again = signals.save_selections(spark, small_lake, target=scratch).toPandas()
+    assert len(again) == len(first)
+    table = spark.read.parquet(f"{scratch}/strategy_selections.parquet")
+    assert table.where("strategy_name = 'other'").count() == 1
+    assert table.where("strategy_name = 'flow_momentum'").count() == len(first)
+
+
+def test_taxonomy_refresh_reports_the_difference(spark, small_lake, scratch):
+    diff = ingest.refresh_taxonomy(spark, small_lake, target=scratch, run_date="2024-12-20").toPandas()
+    cols = ["source", "industry_name", "stream", "subindustry_name", "stock_id", "stock_name", "link"]
+    new = feeds.decode_taxonomy(spark, small_lake).toPandas()[cols]
+    old = pd.read_parquet(os.path.join(small_lake, "stock_category.parquet"))
+    old = old[old["source"] == "chainmap"][cols]
+
+    def rows(df):
+        df = df.copy()
+        df["stream"] = df["stream"].where(df["stream"] != "", None)
+        return {tuple(None if pd.isna(v) else v for v in r) for r in df.itertuples(index=False)}
+
+    added = {tuple(None if pd.isna(v) else v for v in r) for r in diff[diff["side"] == "added"][cols].itertuples(index=False)}
+    removed = {tuple(None if pd.isna(v) else v for v in r) for r in diff[diff["side"] == "removed"][cols].itertuples(index=False)}
+    assert added == rows(new) - rows(old) and removed == rows(old) - rows(new)
+    assert os.path.isdir(os.path.join(scratch, "reports", "taxonomy_changes_chainmap_2024-12-20"))
+    stored = spark.read.parquet(f"{scratch}/stock_category.parquet").where("source = 'chainmap'")
+    assert stored.count() == len(rows(new))
+
+
+def test_revenue_and_holiday_loads(spark, small_lake, scratch):
+    rev = ingest.ingest_revenue(spark, small_lake, target=scratch).toPandas()
+    decoded = feeds.decode_monthly_revenue(spark, small_lake).toPandas()
+    want = decoded[(decoded["year"] == 2024) & (decoded["month"] == 11)]
+    assert len(rev) == len(want) > 0
+    log = spark.read.parquet(f"{scratch}/latest_updated_date.parquet").where("table_name = 'monthly_revenue'").collect()
+    assert [r["latest_date"] for r in log] == [dt.date(2024, 12, 11)]
+    assert ingest.ingest_revenue(spark, small_lake, target=scratch).count() == 0
+    hol = ingest.ingest_holidays(spark, small_lake, target=scratch).toPandas()
+    assert len(hol) > 0 and set(hol["year"]) == {"2025"} and not hol["holiday"].str.contains("交易日").any()
+    assert ingest.ingest_holidays(spark, small_lake, target=scratch).count() == 0

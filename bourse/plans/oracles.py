@@ -41,6 +41,7 @@ ORACLE_SQL = {
     "factor_decile_scores": signals.FACTOR_DECILE_SCORES_SQL,
     "align_panels": signals.ALIGN_PANELS_SQL,
     "flow_momentum_signal": signals.FLOW_MOMENTUM_SIGNAL_SQL,
+    "value_quality_signal": signals.VALUE_QUALITY_SIGNAL_SQL,
     "selection_lists": trading.SELECTION_LISTS_SQL,
     "round_trips": trading.ROUND_TRIPS_SQL,
     "strategy_win_ratio": trading.STRATEGY_WIN_RATIO_SQL,

@@ -16,6 +16,7 @@ ORACLE_SQL = {
     "top_group_history": screens.TOP_GROUP_HISTORY_SQL,
     "subindustry_group_history": screens.SUBINDUSTRY_GROUP_HISTORY_SQL,
     "group_flow_daily": screens.GROUP_FLOW_DAILY_SQL,
+    "industry_flow_matrix": screens.INDUSTRY_FLOW_MATRIX_SQL,
     "top_net_buyers": screens.TOP_NET_BUYERS_SQL,
     "flow_buy_streaks": screens.FLOW_BUY_STREAKS_SQL,
     "flow_balance_check": quality.FLOW_BALANCE_CHECK_SQL,

@@ -426,3 +426,11 @@ FROM top t
 JOIN axis a ON a.axis_no BETWEEN t.axis_no - 9 AND t.axis_no
 LEFT JOIN gf g ON g.date = a.date AND g.industry_name = t.industry_name AND g.subindustry_name = t.subindustry_name
 """
+
+INDUSTRY_FLOW_MATRIX_SQL = f"""
+WITH {_NETS_SQL},
+gf AS (
+  SELECT n.date, m.industry_name, sum(n.net)::BIGINT AS flow
+  FROM nets n JOIN mem m USING (stock_id) WHERE n.net IS NOT NULL GROUP BY ALL)
+PIVOT gf ON industry_name USING first(flow) GROUP BY date ORDER BY date
+"""

@@ -43,6 +43,7 @@ ORACLE_SQL = {
     "align_panels": signals.ALIGN_PANELS_SQL,
     "flow_momentum_signal": signals.FLOW_MOMENTUM_SIGNAL_SQL,
     "value_quality_signal": signals.VALUE_QUALITY_SIGNAL_SQL,
+    "save_selections": signals.SAVE_SELECTIONS_SQL,
     "selection_lists": trading.SELECTION_LISTS_SQL,
     "round_trips": trading.ROUND_TRIPS_SQL,
     "strategy_win_ratio": trading.STRATEGY_WIN_RATIO_SQL,

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.operators.common import bounded_broadcast
+
 ENTRY_SCHEMA = (
     "url string, kind string, industry_name string, href string, "
     "stream string, subindustry_name string, anchor string"
@@ -32,7 +34,6 @@ class _PageParser(HTMLParser):
         self._stack: list[str] = []
         self._capture: str | None = None
         self._text: list[str] = []
-        self._href: str | None = None
         self._item_href: str | None = None
         self._stream: str | None = None
         self._sub: str | None = None
@@ -150,7 +151,7 @@ def decode_taxonomy_pages(raw: DataFrame, source: str) -> DataFrame:
         "subindustry_name",
         F.split("anchor", " ", 2).alias("_p"),
     )
-    j = details.join(F.broadcast(index), "link")
+    j = details.join(bounded_broadcast(index), "link")
     return j.select(
         F.lit(source).alias("source"),
         "industry_name",

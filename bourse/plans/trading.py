@@ -168,7 +168,8 @@ def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: in
             F.col("day").alias("date"), (F.col("before") + 1).alias("session_no")
         )
     )
-    fl = flows.join(idx, "date").where(F.col("session_no") <= last_no)
+    # Used four times below (starts, cash, positions, sales): computed once.
+    fl = flows.join(idx, "date").where(F.col("session_no") <= last_no).cache()
 
     starts = fl.groupBy("portfolio_id").agg(F.min("session_no").alias("s0"))
     dense = starts.select("portfolio_id", F.explode(F.sequence("s0", F.lit(last_no))).alias("session_no"))

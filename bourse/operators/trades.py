@@ -51,7 +51,8 @@ def selection_axis(sel: DataFrame, start=None, end=None) -> tuple[DataFrame, Dat
     axis = dates.withColumn(
         "axis_no", F.row_number().over(Window.partitionBy("strategy_name").orderBy("date")).cast("int")
     )
-    axis = bounded_broadcast(axis)
+    # Cached before the size check so the selections are scanned once for it.
+    axis = bounded_broadcast(axis.cache())
     picked = (
         s.where(F.col("select_status"))
         .select("strategy_name", "date", "stock_id")

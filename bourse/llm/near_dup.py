@@ -99,7 +99,8 @@ def confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int, per
         for doc_id, text in zip(doc_ids, texts, strict=True):
             yield doc_id, shingles(text, size, hashes).view(np.int64).tolist()
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    # The ids grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
     map_columns(texts, ["doc_id", "text"], f"doc_id {kind_of(docs, 'doc_id')}, found array<long>", sets).write.parquet(f"{path}/sets")
     held = spark.read.parquet(f"{path}/sets")
     common = F.size(F.array_intersect("found_a", "found_b"))
@@ -121,7 +122,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     one doc_id count as one document in links; a row with a null doc_id is
     linked with equal sets only.
 
-    Equal sets are one node. In each bucket of a band, a random member is
+    Equal sets are one node. In each bucket of a band, the first document is
     compared with all others; buckets whose members still lie in several
     components then compare across these. Bands miss a pair at the least
     similarity with a chance of 3 in a million.
@@ -143,9 +144,9 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     banded = spark.read.parquet(f"{path}/bands")
     centers = (
         banded.groupBy("band")
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), "doc_id")).alias("center"))
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("center"))
         .where("n > 1")
-        .select("band", F.col("center.doc_id").alias("center"))
+        .select("band", "center")
         .hint("rebalance")
     )
     near = lambda some: confirm(some.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), signed, docs, size, percent)
@@ -153,8 +154,13 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     links = spark.read.parquet(f"{path}/links")
     placed = banded.join(components(links).toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("n > 2 and x != y")
-    left = placed.join(split.select("band").hint("rebalance"), "band")
-    across = left.toDF("band", "a", "in_a").join(left.toDF("band", "b", "in_b"), "band").where("in_a < in_b").select("a", "b")
+    left = placed.join(split.select("band").hint("rebalance"), "band").join(signed.select("doc_id", "bits"), "doc_id").select("band", "doc_id", "component", "bits")
+    across = (
+        left.toDF("band", "a", "in_a", "bits_a")
+        .join(left.toDF("band", "b", "in_b", "bits_b"), "band")
+        .where((F.col("in_a") < F.col("in_b")) & (estimate("bits_a", "bits_b") >= percent / 100 - SLACK))
+        .select("a", "b")
+    )
     near(across).write.parquet(f"{path}/more")
     whole = components(links.union(spark.read.parquet(f"{path}/more"))).toDF("first", "component")
     groups = signed.select("set_key", F.col("doc_id").alias("first")).join(whole, "first", "left")

@@ -22,9 +22,9 @@ from bourse.session import run_dir
 
 BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
-#: Estimates vary by 0.04 at the similarity sought, so pairs this far below
-#: it cannot be links.
-SLACK = 0.25
+#: Estimates of links at the least similarity vary by 0.038. One lies lower by
+#: this much with a chance of 4 in a million, about that of a miss by all bands.
+SLACK = 0.17
 SEEDS = np.random.default_rng(20).integers(1 << 31, 1 << 32, (2, MINIMA, 1), np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -72,11 +72,10 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 def estimate(left: str, right: str) -> Column:
     """Similarity from the low bits of two documents' minima: the share that
     agrees, less the quarter of the others that agree by chance."""
-    apart = F.aggregate(
-        F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b)),
-        F.lit(0),
-        lambda n, x: n + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))),
-    )
+    apart = F.lit(0)
+    for i in range(MINIMA // 32):
+        x = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
+        apart += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
     return 1 - apart / F.lit(MINIMA * 0.75)
 
 
@@ -122,9 +121,10 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     one doc_id count as one document in links; a row with a null doc_id is
     linked with equal sets only.
 
-    Equal sets are one node. In each bucket of a band, the first document is
-    compared with all others; buckets whose members still lie in several
-    components then compare across these. Bands miss a pair at the least
+    Equal sets are one node. Each is first compared with the smallest doc_id
+    that shares a band with it, which joins most large groups; where members
+    of a band's bucket still lie in several components, all pairs across these
+    are compared. Bands miss a pair at the least
     similarity with a chance of 3 in a million.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-dup")
@@ -150,10 +150,11 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .hint("rebalance")
     )
     near = lambda some: confirm(some.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), signed, docs, size, percent)
-    near(banded.join(centers, "band").where("doc_id != center").select(F.col("doc_id").alias("a"), F.col("center").alias("b"))).write.parquet(f"{path}/links")
+    first = banded.join(centers, "band").groupBy("doc_id").agg(F.min("center").alias("center"))
+    near(first.where("doc_id != center").toDF("a", "b")).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     placed = banded.join(components(links).toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("n > 2 and x != y")
+    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     left = placed.join(split.select("band").hint("rebalance"), "band").join(signed.select("doc_id", "bits"), "doc_id").select("band", "doc_id", "component", "bits")
     across = (
         left.toDF("band", "a", "in_a", "bits_a")

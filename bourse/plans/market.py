@@ -39,7 +39,10 @@ def excess_return_vs_market(spark: SparkSession, root: str) -> DataFrame:
     """
     p = _prices(spark, root, ("date", "stock_id", "close", "spread")).distinct()
     info = bounded_broadcast(read_table(spark, root, "stock_info", ("stock_id", "list_type")).distinct())
-    mkt = read_table(spark, root, "daily_total_trade").select(
+    # A date stored more than once counts once: the row with the
+    # largest values, so one with figures comes before one without.
+    totals = read_table(spark, root, "daily_total_trade").select("date", "taiex_index", "taiex_spread", "tpex_index", "tpex_spread")
+    mkt = totals.groupBy("date").agg(F.max(F.struct(*totals.columns[1:])).alias("m")).select("date", "m.*").select(
         "date",
         safe_ratio(F.col("taiex_spread"), F.col("taiex_index") - F.col("taiex_spread")).alias("taiex_ret"),
         safe_ratio(F.col("tpex_spread"), F.col("tpex_index") - F.col("tpex_spread")).alias("tpex_ret"),

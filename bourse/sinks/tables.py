@@ -4,10 +4,9 @@ Plain Parquet has no MERGE and a job must not overwrite the path it reads, so:
 
 - loads stage their rows, then replace whole partitions (dynamic partition
   overwrite) of the target table; untouched partitions stay as they were;
-- a slice of a non-partitioned table (one taxonomy source, one strategy) is
-  replaced by writing the new full table to a fresh version folder and
-  pointing readers at it through the table's ``_current`` pointer file
-  (readers use :func:`read_current`);
+- a table that is not laid out by those partitions is first copied into a
+  version that is; a pointer beside the table then names the version that all
+  readers follow;
 - the load log (``latest_updated_date``) is append-only and is appended only
   after the data write has committed;
 - rejected bodies and quarantined rows go to their own tables.
@@ -19,42 +18,74 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from bourse.sources.tables import WATERMARK_SCHEMA
+from bourse.sources.tables import WATERMARK_SCHEMA, stored_table, versions_path
 
 
 def table_dir(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}.parquet"
 
 
+def point_to(spark: SparkSession, target: str, name: str, version: str, schema: StructType) -> None:
+    """Make a complete version the one that readers of the table see."""
+    row = spark.createDataFrame([(version, schema.json())], "version string, schema string")
+    row.coalesce(1).write.mode("overwrite").json(f"{versions_path(target, name)}/current")
+
+
+def place_for_writes(spark: SparkSession, target: str, name: str, partition_by: Sequence[str] = ()) -> tuple[str, Callable[[], None]]:
+    """A folder to change the stored table in, and what makes it current.
+
+    A table that is one file, or not laid out by ``partition_by``, is copied
+    whole into a new version first, so a write to a slice leaves every other
+    row readable.
+    """
+    try:
+        stored = stored_table(spark, target, name)
+        files = stored.inputFiles()
+    except AnalysisException:
+        return table_dir(target, name), lambda: None
+    if files and all(f"/{c}=" in files[0] for c in partition_by) and not files[0].endswith(f"/{name}.parquet"):
+        versioned = f"/{name}.versions/"
+        if versioned not in files[0]:
+            return table_dir(target, name), lambda: None
+        return f"{versions_path(target, name)}/{files[0].split(versioned)[1].split('/')[0]}", lambda: None
+    version = uuid.uuid4().hex[:12]
+    path = f"{versions_path(target, name)}/{version}"
+    rows = stored.hint("rebalance", *partition_by) if partition_by else stored
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return path, lambda: point_to(spark, target, name, version, stored.schema)
+
+
 def replace_partitions(df: DataFrame, target: str, name: str, partition_by: Sequence[str]) -> DataFrame:
     """Overwrite exactly the partitions present in ``df``; others are untouched.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by one task instead of every task writing a file into every
-    partition.
+    Rows are gathered by the partition columns first, so few tasks write into
+    each partition; a large one is split.
     """
-    path = table_dir(target, name)
+    path, make_current = place_for_writes(df.sparkSession, target, name, partition_by)
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    make_current()
     # Read back with the written schema: partition values are not re-inferred
     # (a year stays text, an id like 00063 keeps its zeros).
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_rows(df: DataFrame, target: str, name: str) -> DataFrame:
-    path = table_dir(target, name)
+    path, make_current = place_for_writes(df.sparkSession, target, name)
     df.write.mode("append").parquet(path)
+    make_current()
     return df.sparkSession.read.parquet(path)
 
 
@@ -74,36 +105,28 @@ def append_watermark(
     row = spark.createDataFrame(
         [(table_name, dt.date.fromisoformat(str(latest_date)), frequency)], WATERMARK_SCHEMA
     )
-    row.write.mode("append").parquet(table_dir(target, "latest_updated_date"))
+    append_rows(row, target, "latest_updated_date")
 
 
 def write_versioned(df: DataFrame, target: str, name: str) -> DataFrame:
     """Write a full new version of a table and make it current in one step.
 
-    The new rows go to ``{name}.parquet/v=<id>``; the pointer file naming the
-    current version is written last, so readers see the old or the new table,
-    never a half-written one.
+    The pointer that names the current version is written last, so readers
+    see the old or the new table, never a half-written one.
     """
-    spark = df.sparkSession
     version = uuid.uuid4().hex[:12]
-    base = table_dir(target, name)
-    df.write.mode("overwrite").parquet(f"{base}/v={version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-        f"{base}/_current"
-    )
-    return spark.read.parquet(f"{base}/v={version}")
+    path = f"{versions_path(target, name)}/{version}"
+    df.write.parquet(path)
+    point_to(df.sparkSession, target, name, version, df.schema)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_current(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame | None:
-    """The current version of a versioned table, or None if never written."""
-    base = table_dir(target, name)
+    """The stored table with the given columns, or None if never written."""
     try:
-        ptr = spark.read.json(f"{base}/_current").first()
+        return stored_table(spark, target, name).select(*[F.col(c.split()[0]).cast(c.split(None, 1)[1]) for c in _split_schema(schema)])
     except AnalysisException:
         return None
-    if ptr is None:
-        return None
-    return spark.read.schema(schema).parquet(f"{base}/v={ptr['version']}")
 
 
 def write_report_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = "None") -> None:
@@ -128,9 +151,8 @@ class Lake:
         self.target = (target or root).rstrip("/")
 
     def _read(self, base: str, name: str, schema: str | None) -> DataFrame | None:
-        path = table_dir(base, name)
         try:
-            df = self.spark.read.parquet(path)
+            df = stored_table(self.spark, base, name)
         except AnalysisException:
             return None
         if schema is not None:

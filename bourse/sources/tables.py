@@ -7,10 +7,13 @@ scan's ``ReadSchema`` carries only what a job needs.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 # Investor classes of the per-stock flow table, in stored column order.
 FLOW_CLASSES = (
@@ -77,11 +80,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def versions_path(root: str, name: str) -> str:
+    """Where rewritten versions of a table lie, beside the table as it came."""
+    return f"{root.rstrip('/')}/{name}.versions"
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table as its last writer left it: the version that the pointer beside
+    it names, or the table's own files if nothing has rewritten them."""
+    versions = versions_path(root, name)
+    try:
+        current = spark.read.schema("version string, schema string").json(f"{versions}/current").first()
+    except AnalysisException:
+        current = None
+    if current is None:
+        return spark.read.parquet(table_path(root, name))
+    schema = StructType.fromJson(json.loads(current.schema))
+    return spark.read.schema(schema).parquet(f"{versions}/{current.version}").select(*schema.names)
+
+
 def read_table(
     spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None
 ) -> DataFrame:
     """Read one stored table, optionally projecting columns."""
-    df = spark.read.parquet(table_path(root, name))
+    df = stored_table(spark, root, name)
     if columns is not None:
         df = df.select(*columns)
     return df

@@ -1,4 +1,4 @@
-"""Small building blocks shared by the operators: date axes, bounded broadcasts,
+"""Small building blocks shared by the operators: date axes,
 de-duplication and ordered picks."""
 
 from __future__ import annotations
@@ -8,22 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables (calendars, taxonomies, security masters) are broadcast only
-# when a count proves them below this many rows; above it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
-
-    The count is one cheap job over a dimension-sized input; a table that grew
-    past the bound falls back to a shuffled join instead of exhausting memory.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def date_axis(df: DataFrame, date_col: str = "date", name: str = "axis_no") -> DataFrame:
     """Distinct dates of ``df`` numbered 1, 2, ... in date order.
 

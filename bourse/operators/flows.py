@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.common import bounded_broadcast
 
 INDUSTRY = ("industry_name",)
 SUBINDUSTRY = ("industry_name", "subindustry_name")
@@ -36,7 +35,7 @@ def group_flow(nets: DataFrame, members: DataFrame, group_cols: Sequence[str]) -
     a date get no row. The membership side is a dimension and is broadcast when
     its size is proven small; the aggregate combines map-side before shuffling.
     """
-    m = bounded_broadcast(members.select(*group_cols, "stock_id"))
+    m = members.select(*group_cols, "stock_id")
     joined = nets.where(F.col("net").isNotNull()).join(m, "stock_id")
     return joined.groupBy("date", *group_cols).agg(
         F.sum("net").alias("flow"), F.count(F.lit(1)).alias("members")
@@ -70,7 +69,7 @@ def group_leaders(
     firing: DataFrame, nets: DataFrame, members: DataFrame, group_cols: Sequence[str], k: int = 1
 ) -> DataFrame:
     """Top-k members by net on each firing (date, group); ties to the smaller id."""
-    m = bounded_broadcast(members.select(*group_cols, "stock_id").distinct())
+    m = members.select(*group_cols, "stock_id").distinct()
     cands = firing.select("date", *group_cols).join(m, list(group_cols)).join(
         nets.where(F.col("net").isNotNull()), ["date", "stock_id"]
     )

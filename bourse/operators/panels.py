@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.common import bounded_broadcast
 
 
 def number_axis(dates: DataFrame, name: str = "axis_no") -> DataFrame:
@@ -136,4 +135,4 @@ def decile_bin(value: Column, edges: Column) -> Column:
 
 def broadcast_series(panel: DataFrame, series: DataFrame, on: str = "date") -> DataFrame:
     """Apply one value per date to every stock (no forward fill)."""
-    return panel.join(bounded_broadcast(series), on, "left")
+    return panel.join(series, on, "left")

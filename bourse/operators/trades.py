@@ -16,7 +16,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.common import bounded_broadcast
 
 LOT = 1000
 COMMISSION = Decimal("0.001425")
@@ -51,8 +50,6 @@ def selection_axis(sel: DataFrame, start=None, end=None) -> tuple[DataFrame, Dat
     axis = dates.withColumn(
         "axis_no", F.row_number().over(Window.partitionBy("strategy_name").orderBy("date")).cast("int")
     )
-    # Cached before the size check so the selections are scanned once for it.
-    axis = bounded_broadcast(axis.cache())
     picked = (
         s.where(F.col("select_status"))
         .select("strategy_name", "date", "stock_id")

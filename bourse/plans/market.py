@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.calendar import trading_calendar as make_calendar
-from bourse.operators.common import bounded_broadcast, safe_ratio, top_n_per_group
+from bourse.operators.common import safe_ratio, top_n_per_group
 from bourse.operators.prices import candle, daily_return, dedupe_quotes, missing_sessions, rising, stock_extent
 from bourse.sources.tables import LIST_TYPE_LISTED, LIST_TYPE_OTC, PRICE_COLUMNS, read_table
 
@@ -35,10 +35,10 @@ def excess_return_vs_market(spark: SparkSession, root: str) -> DataFrame:
     """Stock return minus its own market's index return on the same date.
 
     The market table has one row per date and the security master one row per
-    stock; both are dimensions joined by broadcast after a size check.
+    stock; both are dimensions.
     """
     p = _prices(spark, root, ("date", "stock_id", "close", "spread")).distinct()
-    info = bounded_broadcast(read_table(spark, root, "stock_info", ("stock_id", "list_type")).distinct())
+    info = read_table(spark, root, "stock_info", ("stock_id", "list_type")).distinct()
     # A date stored more than once counts once: the row with the
     # largest values, so one with figures comes before one without.
     totals = read_table(spark, root, "daily_total_trade").select("date", "taiex_index", "taiex_spread", "tpex_index", "tpex_spread")
@@ -47,7 +47,7 @@ def excess_return_vs_market(spark: SparkSession, root: str) -> DataFrame:
         safe_ratio(F.col("taiex_spread"), F.col("taiex_index") - F.col("taiex_spread")).alias("taiex_ret"),
         safe_ratio(F.col("tpex_spread"), F.col("tpex_index") - F.col("tpex_spread")).alias("tpex_ret"),
     )
-    joined = p.join(info, "stock_id").join(bounded_broadcast(mkt), "date", "left")
+    joined = p.join(info, "stock_id").join(mkt, "date", "left")
     market_return = (
         F.when(F.col("list_type") == LIST_TYPE_LISTED, F.col("taiex_ret"))
         .when(F.col("list_type") == LIST_TYPE_OTC, F.col("tpex_ret"))

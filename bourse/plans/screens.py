@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.common import bounded_broadcast, date_axis, top_n_per_group
+from bourse.operators.common import date_axis, top_n_per_group
 from bourse.operators.flows import (
     INDUSTRY,
     SUBINDUSTRY,
@@ -43,7 +43,7 @@ def quotes_of(prices: DataFrame, picks: DataFrame) -> DataFrame:
     shuffled, never the whole price table; the semi join broadcasts the keys
     when their count is proven small.
     """
-    keys = bounded_broadcast(picks.select("date", "stock_id").distinct())
+    keys = picks.select("date", "stock_id").distinct()
     return prices.select("date", "stock_id", *QUOTE_COLUMNS).join(keys, ["date", "stock_id"], "left_semi").distinct()
 
 
@@ -215,33 +215,23 @@ def flow_buy_streaks(spark: SparkSession, root: str, min_run: int = 3) -> DataFr
 
 
 def approx_active_stock_counts(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 64
+    spark: SparkSession, root: str, precision: int = 14
 ) -> DataFrame:
     """Approximate distinct active stocks per (year, month, exchange industry).
 
-    A HyperLogLog++ sketch per group (relative standard deviation ``rsd``)
-    merges map-side, so the shuffle carries one sketch per group and partition
-    rather than every (stock, day) pair. Sketches can merge two ids that share a
-    register, which matters only for tiny groups: groups estimated below
-    ``exact_below`` are recounted exactly from their own rows (a semi join on
-    the small set of such group keys).
+    A HyperLogLog sketch of 2^``precision`` registers per group merges
+    map-side, so the shuffle carries one sketch per group and partition rather
+    than every (stock, day) pair. Small groups are counted exactly.
     """
     flows = _flows(spark, root, ("date", "stock_id"))
-    info = bounded_broadcast(read_table(spark, root, "stock_info", ("stock_id", "industry_name")).distinct())
+    info = read_table(spark, root, "stock_info", ("stock_id", "industry_name")).distinct()
     active = flows.where(F.col("stock_id").isNotNull()).select(
         F.year("date").alias("year"), F.month("date").alias("month"), "stock_id"
     )
     joined = active.join(info, "stock_id", "left")
     keys = ["year", "month", "industry_name"]
-    est = joined.groupBy(*keys).agg(F.approx_count_distinct("stock_id", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select(*keys)
-    exact = (
-        joined.join(F.broadcast(small), [joined[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("stock_id").alias("exact"))
-    )
-    out = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[est[k] for k in keys], F.coalesce(exact["exact"], est["estimate"]).alias("active_stocks")
+    out = joined.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("stock_id", F.lit(precision))).alias("active_stocks")
     )
     return out.select(
         F.col("year").cast("int"), F.col("month").cast("int"), "industry_name", "active_stocks"

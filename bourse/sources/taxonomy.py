@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.common import bounded_broadcast
 
 ENTRY_SCHEMA = (
     "url string, kind string, industry_name string, href string, "
@@ -151,7 +150,7 @@ def decode_taxonomy_pages(raw: DataFrame, source: str) -> DataFrame:
         "subindustry_name",
         F.split("anchor", " ", 2).alias("_p"),
     )
-    j = details.join(bounded_broadcast(index), "link")
+    j = details.join(index, "link")
     return j.select(
         F.lit(source).alias("source"),
         "industry_name",

@@ -18,7 +18,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.common import bounded_broadcast
 from bourse.plans.feeds import LISTED_QUOTE_CELLS_SQL, OTC_QUOTE_CELLS_SQL, quote_bodies_sql
 from bourse.plans.screens import DEFAULT_SOURCE, QUOTE_COLUMNS, sector_screen
 from bourse.session import run_dir
@@ -72,7 +71,7 @@ def stream_ingest_quotes(
     checkpoint = checkpoint or f"{target}/_checkpoints/stream_ingest_quotes"
     landing = landing or f"{root.rstrip('/')}/landed_payloads.parquet"
     store_path = f"{target}/_landed_quotes.parquet"
-    known = bounded_broadcast(read_table(spark, root, "stock_info", ("stock_id",)).select(F.trim("stock_id").alias("stock_id")).distinct())
+    known = read_table(spark, root, "stock_info", ("stock_id",)).select(F.trim("stock_id").alias("stock_id")).distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         quotes = batch.where(F.col("feed") == "quotes").withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))

@@ -111,15 +111,3 @@ def test_cash_is_capital_plus_flows(spark, small_lake):
     mtm = trading.mark_to_market(spark, small_lake)
     bad = mtm.where(F.col("total") != F.col("cash") + F.col("stock_value")).count()
     assert bad == 0
-
-
-def test_broadcast_only_below_the_bound(spark):
-    from bourse.operators.common import bounded_broadcast
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    facts = spark.range(5000).select((F.col("id") % 1000).alias("k"))
-    hinted = plan_of(facts.join(bounded_broadcast(small, max_rows=100), "k"))
-    unhinted = facts.join(bounded_broadcast(big, max_rows=100), "k")
-    assert "BroadcastHashJoin" in hinted
-    assert unhinted._jdf.queryExecution().analyzed().toString().count("ResolvedHint") == 0

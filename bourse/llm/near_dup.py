@@ -2,8 +2,9 @@
 
 Every set is summed up by the minima of many hash functions. Bands of minima
 find candidates; of each minimum two low bits are kept, and counting equal
-ones, corrected for chance, estimates a candidate pair's similarity. What
-remains is confirmed on the full sets.
+ones, corrected for chance, estimates a candidate pair's similarity. A second
+sketch, the parity of the number of shingles at each of 1024 places, bounds how
+much two sets differ. What remains is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from bourse.session import run_dir
 
 BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
+PLACES = 1024
 #: Estimates of links at the least similarity vary by 0.038. One lies lower by
 #: this much with a chance of 4 in a million, about that of a miss by all bands.
 SLACK = 0.17
@@ -48,28 +50,35 @@ def minima(found: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles at each place is odd, packed."""
+    odd = np.bincount((found & np.uint64(PLACES - 1)).astype(np.int64), minlength=PLACES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets), bands (a key for
-    each band of minima) and bits (two low bits of each minimum, packed)."""
+    each band of minima), bits (two low bits of each minimum, packed) and odd
+    (the parity of each place, packed)."""
     hashes = WordHashes()
 
     def sign(doc_ids: list, texts: list) -> Iterator[tuple]:
         for doc_id, text in zip(doc_ids, texts, strict=True):
             found = shingles(text, size, hashes)
             if not len(found):
-                yield doc_id, 0, None, None, None
+                yield doc_id, 0, None, None, None, None
                 continue
             least = minima(found)
             keys = [xxhash.xxh3_64_intdigest(band.tobytes(), i) - (1 << 63) for i, band in enumerate(least.reshape(BANDS, ROWS))]
             low = (least & 3).astype(np.uint64).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
             bits = np.bitwise_or.reduce(low, axis=1).view(np.int64).tolist()
-            yield doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), keys, bits
+            yield doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), keys, bits, parity(found).tolist()
 
-    schema = f"doc_id {kind_of(docs, 'doc_id')}, n_shingles long, set_key binary, bands array<long>, bits array<long>"
+    schema = f"doc_id {kind_of(docs, 'doc_id')}, n_shingles long, set_key binary, bands array<long>, bits array<long>, odd array<long>"
     return map_columns(docs, ["doc_id", "text"], schema, sign)
 
 
-def estimate(left: str, right: str) -> Column:
+def estimate(left: Column, right: Column) -> Column:
     """Similarity from the low bits of two documents' minima: the share that
     agrees, less the quarter of the others that agree by chance."""
     apart = F.lit(0)
@@ -79,15 +88,28 @@ def estimate(left: str, right: str) -> Column:
     return 1 - apart / F.lit(MINIMA * 0.75)
 
 
+def may_link(left: str, right: str, percent: int) -> Column:
+    """Whether two sketches leave a link possible.
+
+    Each place of unlike parity holds a shingle of one set alone. Linked sets
+    have at most (100 - percent) / (100 + percent) of their sizes' sum of
+    these, so this bound never loses a link.
+    """
+    a, b = F.col(left), F.col(right)
+    unlike = sum((F.bit_count(F.get(a["odd"], F.lit(i)).bitwiseXOR(F.get(b["odd"], F.lit(i)))) for i in range(PLACES // 64)), F.lit(0))
+    close = (100 + percent) * unlike <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])
+    return close & (estimate(a["bits"], b["bits"]) >= percent / 100 - SLACK)
+
+
 def confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose full sets are similar enough."""
     spark, path, hashes = docs.sparkSession, run_dir(docs.sparkSession, "near-dup"), WordHashes()
-    bits = signed.select("doc_id", "bits")
+    sketches = signed.select("doc_id", "sketch")
     (
         pairs.distinct()
-        .join(bits.toDF("a", "bits_a"), "a")
-        .join(bits.toDF("b", "bits_b"), "b")
-        .where(estimate("bits_a", "bits_b") >= percent / 100 - SLACK)
+        .join(sketches.toDF("a", "sketch_a"), "a")
+        .join(sketches.toDF("b", "sketch_b"), "b")
+        .where(may_link("sketch_a", "sketch_b", percent))
         .select("a", "b")
         .write.parquet(f"{path}/likely")
     )
@@ -133,15 +155,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     (
         every.where("set_key is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value(F.struct("bands", "bits")).alias("s"))
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value(F.struct("bands", F.struct("n_shingles", "bits", "odd").alias("sketch"))).alias("s"))
         .select("set_key", "doc_id", "s.*")
         .write.parquet(f"{path}/sets")
     )
     signed = spark.read.parquet(f"{path}/sets")
-    (
-        signed.where("doc_id is not null").select("doc_id", F.explode("bands").alias("band")).write.parquet(f"{path}/bands")
-    )
-    banded = spark.read.parquet(f"{path}/bands")
+    banded = signed.where("doc_id is not null").select("doc_id", F.explode("bands").alias("band"))
     centers = (
         banded.groupBy("band")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("center"))
@@ -155,11 +174,11 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     links = spark.read.parquet(f"{path}/links")
     placed = banded.join(components(links).toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    left = placed.join(split.select("band").hint("rebalance"), "band").join(signed.select("doc_id", "bits"), "doc_id").select("band", "doc_id", "component", "bits")
+    left = placed.join(split.select("band").hint("rebalance"), "band").join(signed.select("doc_id", "sketch"), "doc_id").select("band", "doc_id", "component", "sketch")
     across = (
-        left.toDF("band", "a", "in_a", "bits_a")
-        .join(left.toDF("band", "b", "in_b", "bits_b"), "band")
-        .where((F.col("in_a") < F.col("in_b")) & (estimate("bits_a", "bits_b") >= percent / 100 - SLACK))
+        left.toDF("band", "a", "in_a", "sketch_a")
+        .join(left.toDF("band", "b", "in_b", "sketch_b"), "band")
+        .where((F.col("in_a") < F.col("in_b")) & may_link("sketch_a", "sketch_b", percent))
         .select("a", "b")
     )
     near(across).write.parquet(f"{path}/more")

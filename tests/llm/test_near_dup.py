@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from bourse.llm.graph import components
-from bourse.llm.near_dup import group_near_duplicates, keep_first_of_groups
+from bourse.llm.near_dup import group_near_duplicates, keep_first_of_groups, parity
 
 
 def word_runs(text: str | None, size: int) -> set:
@@ -48,3 +50,12 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(20, 60)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert found == {**{i: 100 for i in range(100, 141)}, **{i: 7 for i in [7, *range(20, 60)]}}
+
+
+def test_parity_never_overstates_a_difference():
+    pick = np.random.default_rng(5)
+    for n in (1, 40, 900, 20_000):
+        every = np.unique(pick.integers(0, 1 << 63, 2 * n, np.uint64))
+        left, right = every[: len(every) * 3 // 4], every[len(every) // 5 :]
+        unlike = int(np.bitwise_count(parity(left) ^ parity(right)).sum())
+        assert 0 < unlike <= len(np.setxor1d(left, right))

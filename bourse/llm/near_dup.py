@@ -83,7 +83,7 @@ def estimate(left: Column, right: Column) -> Column:
     agrees, less the quarter of the others that agree by chance."""
     apart = F.lit(0)
     for i in range(MINIMA // 32):
-        x = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
+        x = left[f"bits{i}"].bitwiseXOR(right[f"bits{i}"])
         apart += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
     return 1 - apart / F.lit(MINIMA * 0.75)
 
@@ -96,9 +96,9 @@ def may_link(left: str, right: str, percent: int) -> Column:
     these, so this bound never loses a link.
     """
     a, b = F.col(left), F.col(right)
-    unlike = sum((F.bit_count(F.get(a["odd"], F.lit(i)).bitwiseXOR(F.get(b["odd"], F.lit(i)))) for i in range(PLACES // 64)), F.lit(0))
+    unlike = sum((F.bit_count(a[f"odd{i}"].bitwiseXOR(b[f"odd{i}"])) for i in range(PLACES // 64)), F.lit(0))
     close = (100 + percent) * unlike <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])
-    return close & (estimate(a["bits"], b["bits"]) >= percent / 100 - SLACK)
+    return close & (estimate(a, b) >= percent / 100 - SLACK)
 
 
 def confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -152,10 +152,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-dup")
     signatures(docs, size).write.parquet(f"{path}/all")
     every = spark.read.parquet(f"{path}/all")
+    # Single fields, not arrays: a join compares them for very many pairs.
+    fields = [F.get(name, F.lit(i)).alias(f"{name}{i}") for name, n in (("bits", MINIMA // 32), ("odd", PLACES // 64)) for i in range(n)]
     (
         every.where("set_key is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value(F.struct("bands", F.struct("n_shingles", "bits", "odd").alias("sketch"))).alias("s"))
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value(F.struct("bands", F.struct("n_shingles", *fields).alias("sketch"))).alias("s"))
         .select("set_key", "doc_id", "s.*")
         .write.parquet(f"{path}/sets")
     )

@@ -136,6 +136,15 @@ def payload_layout_audit(spark: SparkSession, root: str, reject_dir: str | None
         parts.append(
             b.select(*PAYLOAD_KEY, "status", F.when(F.col("status") == "ok", F.size("rows")).otherwise(0).cast("bigint").alias("rows"))
         )
+    # Without a market no layout applies, so a body that parses has a bad one.
+    no_market = raw.where(F.col("feed").isin(sorted({feed for feed, _ in JSON_LAYOUTS})) & F.col("market").isNull())
+    parts.append(
+        no_market.select(
+            *PAYLOAD_KEY,
+            F.when(F.try_parse_json("body").isNull(), "unparsable").otherwise("bad_layout").alias("status"),
+            F.lit(0).cast("bigint").alias("rows"),
+        )
+    )
     csv_parts = (revenue_records(raw), master_records(raw), holiday_records(raw))
     for rec in csv_parts:
         counts = rec.groupBy(*PAYLOAD_KEY).agg(
@@ -144,12 +153,13 @@ def payload_layout_audit(spark: SparkSession, root: str, reject_dir: str | None
         )
         parts.append(counts)
     pages = raw.where(F.col("feed").isin("taxonomy_index", "taxonomy_detail"))
-    entries = page_entries(pages)
-    page_status = entries.groupBy("url").agg(
+    pages = pages.withColumn("page", F.to_json(F.struct(*PAYLOAD_KEY)))  # a url can be fetched more than once
+    entries = page_entries(pages.select(F.col("page").alias("url"), "body")).withColumnRenamed("url", "page")
+    page_status = entries.groupBy("page").agg(
         F.when(F.max(F.col("kind") == "unparsable"), "unparsable").otherwise("ok").alias("status"),
         F.count_if(F.col("kind") != "unparsable").cast("bigint").alias("rows"),
     )
-    parts.append(pages.select(*PAYLOAD_KEY).join(page_status, "url", "left").select(
+    parts.append(pages.select(*PAYLOAD_KEY, "page").join(page_status, "page", "left").select(
         *PAYLOAD_KEY, F.coalesce("status", F.lit("ok")).alias("status"), F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")
     ))
     out = parts[0]
@@ -182,7 +192,9 @@ def _json_bodies_sql(feed: str, market: str) -> str:
     rows_key, header_key, width = JSON_LAYOUTS[(feed, market)]
     widths = f"coalesce(list_bool_and(list_transform(rows, lambda x: len(x) = {width})), true)"
     if market == "listed":
-        valid = f"stat = 'OK' AND json_array_length(json_extract(body, '$.{header_key}')) = {width} AND {widths}"
+        valid = f"stat = 'OK' AND {widths}"
+        if feed == "quotes":
+            valid += f" AND json_array_length(json_extract(body, '$.{header_key}')) = {width}"
     else:
         valid = f"len(rows) > 0 AND {widths}"
     return f"""

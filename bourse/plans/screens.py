@@ -74,7 +74,6 @@ def sector_screen(flows: DataFrame, category: DataFrame, prices: DataFrame, sour
         F.array_join(F.sort_array(F.collect_set("industry_name")), "/").alias("industries"),
         F.max("net").alias("net_flow"),
     )
-    folded = folded.cache()
     out = folded.join(quotes_of(prices, folded), ["date", "stock_id"])
     return out.select(
         "date",
@@ -108,7 +107,6 @@ def subindustry_flow_screen(
     members = memberships(read_table(spark, root, "stock_category"), source)
     firing = firing_groups(nets, axis, members, SUBINDUSTRY, streak)
     leaders = group_leaders(firing, nets, members, SUBINDUSTRY)
-    leaders = leaders.cache()
     out = leaders.join(_quotes(spark, root, leaders), ["date", "stock_id"])
     return out.select(
         "date",

@@ -104,10 +104,11 @@ def cell(i: int) -> Column:
 # ------------------------------------------------------------------ JSON bodies
 
 
-def json_bodies(raw: DataFrame, feed: str, market: str) -> DataFrame:
+def json_bodies(raw: DataFrame, feed: str, market: str, check_header: bool = True) -> DataFrame:
     """Landed bodies of one JSON feed and market with parse and layout
     verdicts: adds ``rows`` (array of string arrays) and ``status``
-    ('ok', 'no_data', 'bad_layout', 'unparsable')."""
+    ('ok', 'no_data', 'bad_layout', 'unparsable'). ``check_header`` also asks
+    a listed body for a header as wide as its rows."""
     rows_key, header_key, width = JSON_LAYOUTS[(feed, market)]
     fields = ["stat string", f"{rows_key} array<array<string>>", "_corrupt string"]
     if header_key:
@@ -121,7 +122,7 @@ def json_bodies(raw: DataFrame, feed: str, market: str) -> DataFrame:
     if market == "listed":
         no_data = F.coalesce(F.col("_j.stat") != "OK", F.lit(True))
         header_ok = F.size(F.col(f"_j.{header_key}")) == width
-        layout_ok = widths_ok & F.coalesce(header_ok, F.lit(False))
+        layout_ok = widths_ok & F.coalesce(header_ok, F.lit(False)) if check_header else widths_ok & rows.isNotNull()
     else:
         no_data = F.coalesce(F.size(rows) == 0, F.lit(True))
         layout_ok = widths_ok
@@ -276,7 +277,7 @@ def summary_rows(rows: DataFrame, market: str) -> DataFrame:
 
 def decode_json_feed(raw: DataFrame, feed: str, market: str) -> DataFrame:
     """Typed rows of the latest valid bodies of a JSON feed."""
-    rows = exploded(latest_valid(json_bodies(raw, feed, market)))
+    rows = exploded(latest_valid(json_bodies(raw, feed, market, check_header=feed == "quotes")))
     if feed == "quotes":
         return (listed_quote_rows(rows) if market == "listed" else otc_quote_rows(rows)).distinct()
     if feed == "flows":

@@ -114,3 +114,57 @@ def test_market_totals_load_through_a_later_date(spark, data_dir, scratch):
     )
     ok, msg = compare(got, root, sql)
     assert ok and got.count() > 0, msg
+
+
+def test_listed_bodies_without_a_header_count_except_quotes(spark, tmp_path):
+    # Made-up listed totals: no header beside the rows.
+    day = ["113/12/02", "1,000", "2,000", "30", "100.50", "-1.25"]
+    rows = [
+        ("totals", "listed", dt.date(2024, 12, 1), T, "t", json.dumps({"stat": "OK", "data": [day]})),
+        ("quotes", "listed", dt.date(2024, 12, 2), T, "q", json.dumps({"stat": "OK", "data9": [["1"] * 16]})),
+        ("totals", "listed", dt.date(2024, 11, 1), T, "n", json.dumps({"stat": "OK"})),
+    ]
+    root = write_lake(spark, str(tmp_path), landed(rows))
+    assert feeds.decode_listed_totals(spark, root).count() == 1
+    assert feeds.decode_listed_quotes(spark, root).count() == 0
+
+
+def test_audit_has_every_landed_row(spark, tmp_path):
+    # Made-up bodies without a market, and one page landed twice, broken once.
+    page = "<html><body><nav></nav></body></html>"
+    rows = [
+        ("flows", None, dt.date(2024, 12, 2), T, "f", json.dumps({"aaData": []})),
+        ("flows", None, dt.date(2024, 12, 2), T, "g", '{"aaData": ['),
+        ("taxonomy_index", None, dt.date(2024, 12, 2), T, "p", page),
+        ("taxonomy_index", None, dt.date(2024, 12, 2), T + dt.timedelta(minutes=5), "p", None),
+    ]
+    root = write_lake(spark, str(tmp_path), landed(rows))
+    found = feeds.payload_layout_audit(spark, root, str(tmp_path / "rej")).collect()
+    assert sorted((r["url"], r["status"]) for r in found) == [("f", "bad_layout"), ("g", "unparsable"), ("p", "ok"), ("p", "unparsable")]
+
+
+def test_a_late_body_loads_its_session(spark, tmp_path, scratch):
+    # Made-up quotes of three sessions; the otc body of the second lands late.
+    listed = ["1101", "a", "1,000", "5", "40", "32.10", "32.50", "31.90", "32.00", "<p>+</p>", "0.40"] + ["0"] * 5
+    otc = ["6488", "b"] + ["1"] * 15
+    days = [dt.date(2024, 12, d) for d in (2, 3, 4)]
+    body = {
+        "listed": json.dumps({"stat": "OK", "fields9": ["f"] * 16, "data9": [listed]}),
+        "otc": json.dumps({"aaData": [["6488", "b", *otc[2:]]]}),
+    }
+    every = [("quotes", m, d, T, f"{m}{d}", body[m]) for d in days for m in body]
+    late = ("quotes", "otc", days[1], T, f"otc{days[1]}", body["otc"])
+    tables = {
+        "stock_info": [(i, i, "1", "x", "上市", "上市") for i in ("1101", "6488")],
+        "closed_date": [],
+        "daily_stock_price": [],
+        "latest_updated_date": [("daily_stock_price", dt.date(2024, 11, 29), "daily")],
+    }
+    root = write_lake(spark, str(tmp_path), tables | landed([r for r in every if r != late]))
+    dates = lambda: sorted({r["date"] for r in ingest.ingest_prices(spark, root, target=scratch).collect()})
+    assert dates() == [days[0], days[2]]
+    assert dates() == []
+    write_lake(spark, root, landed(every))
+    assert dates() == [days[1]]
+    log = spark.read.parquet(f"{scratch}/latest_updated_date.parquet").where("table_name = 'daily_stock_price'")
+    assert sorted(r["latest_date"] for r in log.collect())[-2:] == [days[0], days[2]]

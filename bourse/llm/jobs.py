@@ -11,9 +11,11 @@ from bourse.llm import (
     decontaminate,
     id_shards,
     language,
+    manifest,
     near_dup,
     packing,
     passage_dedup,
+    periodic,
     quality,
     secret_scan,
     url_filter,
@@ -105,3 +107,28 @@ def contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_proofs(docs: DataFrame, received: str = "text") -> DataFrame:
+    """Place and proof of each document in the corpus's hash tree."""
+    return manifest.prove_documents(docs, received).withColumnRenamed("proof", "proof_sha256")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each document, the one with most periods,
+    and digests of all runs and of the text without repeats."""
+    found = periodic.collapse_runs(docs)
+    # Exact: a run has more periods if its length times the other's period is greater.
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda held, run: F.when(more(run, held), run).otherwise(held))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -13,6 +13,7 @@ from bourse.llm import (
     language,
     manifest,
     near_dup,
+    ngram_join,
     packing,
     passage_dedup,
     periodic,
@@ -89,6 +90,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_dup.group_near_duplicates(documents(spark, root), size=2, percent=80)
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of four words."""
+    return ngram_join.link_similar_documents(documents(spark, root), size=4, percent=85)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Removal of 50-word passages of earlier documents: doc_id, n_words,
     n_removed, kept_sha256."""

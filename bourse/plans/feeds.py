@@ -31,7 +31,7 @@ from bourse.sources.payloads import (
     json_bodies,
     latest_valid_records,
 )
-from bourse.sources.tables import payloads, read_table
+from bourse.sources.tables import all_payloads, payloads, read_table
 from bourse.sources.taxonomy import decode_taxonomy_pages, page_entries
 
 DEFAULT_SOURCE = "chainmap"
@@ -117,8 +117,9 @@ def holiday_records(raw: DataFrame) -> DataFrame:
 
 
 def decode_holidays(spark: SparkSession, root: str) -> DataFrame:
-    """Holiday calendar CSVs (current and old layout) to dated entries."""
-    return decode_holiday_records(latest_valid_records(holiday_records(_raw(spark, root)))).distinct()
+    """Holiday calendar CSVs (current and old layout), archived ones too, to
+    dated entries."""
+    return decode_holiday_records(latest_valid_records(holiday_records(all_payloads(spark, root)))).distinct()
 
 
 def decode_taxonomy(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:

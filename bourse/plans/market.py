@@ -131,7 +131,9 @@ m AS (
          THEN taiex_spread::DOUBLE / (taiex_index - taiex_spread)::DOUBLE END AS taiex_ret,
     CASE WHEN tpex_index - tpex_spread <> 0
          THEN tpex_spread::DOUBLE / (tpex_index - tpex_spread)::DOUBLE END AS tpex_ret
-  FROM daily_total_trade),
+  FROM (SELECT * FROM daily_total_trade QUALIFY row_number() OVER (
+    PARTITION BY date ORDER BY taiex_index DESC NULLS LAST, taiex_spread DESC NULLS LAST,
+      tpex_index DESC NULLS LAST, tpex_spread DESC NULLS LAST) = 1)),
 j AS (
   SELECT p.date, p.stock_id,
     CASE WHEN p.close - p.spread <> 0 THEN p.spread::DOUBLE / (p.close - p.spread)::DOUBLE END AS stock_return,

@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import feeds, indicators, ingest, market, quality, screens, signals, trading
+from bourse.plans import feeds, indicators, ingest, market, quality, research, screens, signals, trading
 from bourse.streaming import jobs as streaming
 
 ORACLE_SQL = {
@@ -77,5 +77,8 @@ ORACLE_SQL = {
     "stream_ingest_quotes": streaming.STREAM_INGEST_QUOTES_SQL,
     "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
     "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,
+    "research_panel": research.RESEARCH_PANEL_SQL,
+    "rule_strategy_signals": research.RULE_STRATEGY_SIGNALS_SQL,
+    "adjusted_prices": research.ADJUSTED_PRICES_SQL,
     "stream_sector_alerts": screens.SECTOR_FLOW_SCREEN_SQL,
 }

@@ -7,6 +7,8 @@ Plain Parquet has no MERGE and a job must not overwrite the path it reads, so:
 - a table that is not laid out by those partitions is first copied into a
   version that is; a pointer beside the table then names the version that all
   readers follow;
+- a merge must show all its changes or none, so its partitions are written
+  apart, shown by the pointer in one step, and only then moved into the table;
 - the load log (``latest_updated_date``) is append-only and is appended only
   after the data write has committed;
 - rejected bodies and quarantined rows go to their own tables.
@@ -17,6 +19,7 @@ Every writer returns what it wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -25,19 +28,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from bourse.sources.tables import WATERMARK_SCHEMA, stored_table, versions_path
+from bourse.session import run_dir
+from bourse.sources.tables import POINTER_SCHEMA, WATERMARK_SCHEMA, current_pointer, stored_table, versions_path
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: what is derived from
+    it stays the same, whatever happens to the tables it was made from."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def table_dir(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}.parquet"
 
 
-def point_to(spark: SparkSession, target: str, name: str, version: str, schema: StructType) -> None:
-    """Make a complete version the one that readers of the table see."""
-    row = spark.createDataFrame([(version, schema.json())], "version string, schema string")
+def point_to(
+    spark: SparkSession, target: str, name: str, version: str | None, schema: StructType, pending: tuple = (None, None, None)
+) -> None:
+    """Make a complete version the one that readers of the table see (None:
+    the table's own files), with ``pending`` partitions (folder, column,
+    values) in place of its own."""
+    row = spark.createDataFrame([(version, schema.json(), *pending)], POINTER_SCHEMA)
     row.coalesce(1).write.mode("overwrite").json(f"{versions_path(target, name)}/current")
 
 
+def settle(spark: SparkSession, target: str, name: str) -> None:
+    """Move partitions that a merge has left ready into the table. Readers
+    see them before, during and after it, so a stopped move is just repeated."""
+    pointer = current_pointer(spark, target, name)
+    if pointer is None or pointer.pending is None:
+        return
+    schema = StructType.fromJson(json.loads(pointer.schema))
+    versions = versions_path(target, name)
+    ready = spark.read.schema(schema).parquet(f"{versions}/{pointer.pending}")
+    place = f"{versions}/{pointer.version}" if pointer.version else table_dir(target, name)
+    _overwrite_partitions(ready, place, [pointer.column])
+    point_to(spark, target, name, pointer.version, schema)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    (
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def place_for_writes(spark: SparkSession, target: str, name: str, partition_by: Sequence[str] = ()) -> tuple[str, Callable[[], None]]:
     """A folder to change the stored table in, and what makes it current.
 
@@ -45,6 +85,7 @@ def place_for_writes(spark: SparkSession, target: str, name: str, partition_by:
     whole into a new version first, so a write to a slice leaves every other
     row readable.
     """
+    settle(spark, target, name)
     try:
         stored = stored_table(spark, target, name)
         files = stored.inputFiles()
@@ -69,28 +110,49 @@ def replace_partitions(df: DataFrame, target: str, name: str, partition_by: Sequ
     each partition; a large one is split.
     """
     path, make_current = place_for_writes(df.sparkSession, target, name, partition_by)
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    _overwrite_partitions(df, path, partition_by)
     make_current()
     # Read back with the written schema: partition values are not re-inferred
     # (a year stays text, an id like 00063 keeps its zeros).
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def swap_partitions(df: DataFrame, target: str, name: str, column: str) -> None:
+    """Replace the partitions of ``df``'s values of ``column`` in one step.
+
+    A run stopped before the step leaves the old table, one stopped after it
+    the new one. ``df`` may read the table itself.
+    """
+    spark, versions = df.sparkSession, versions_path(target, name)
+    pending = f"pending-{uuid.uuid4().hex[:12]}"
+    df.hint("rebalance", column).write.partitionBy(column).parquet(f"{versions}/{pending}")
+    path, make_current = place_for_writes(spark, target, name, [column])
+    make_current()
+    ready = spark.read.schema(df.schema).parquet(f"{versions}/{pending}").select(F.col(column).cast("string")).distinct()
+    values = [r[0] for r in ready.collect()]  # one for each partition
+    version = path.removeprefix(f"{versions}/") if path.startswith(versions) else None
+    if values:
+        point_to(spark, target, name, version, df.schema, (pending, column, values))
+        settle(spark, target, name)
+
+
 def append_rows(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Add rows to a table, in the partitions that it has."""
     path, make_current = place_for_writes(df.sparkSession, target, name)
-    df.write.mode("append").parquet(path)
+    try:
+        files = df.sparkSession.read.parquet(path).inputFiles()
+    except AnalysisException:
+        files = []
+    folders = files[0].split(path.rstrip("/") + "/", 1)[-1].split("/")[:-1] if files else []
+    df.write.mode("append").partitionBy(*[f.split("=")[0] for f in folders if "=" in f]).parquet(path)
     make_current()
     return df.sparkSession.read.parquet(path)
 
 
 def write_new(df: DataFrame, target: str, name: str) -> DataFrame:
     """Write ``df`` as a new table (overwriting a previous run's copy)."""
+    if current_pointer(df.sparkSession, target, name):
+        return write_versioned(df, target, name)
     path = table_dir(target, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -204,21 +266,15 @@ def quarantine(df: DataFrame, folder: str, name: str) -> DataFrame:
 def create_table(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame:
     """Create an empty table with ``schema`` unless it already exists;
     returns the table."""
-    path = table_dir(target, name)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        return spark.read.schema(schema).parquet(path)
+    found = read_current(spark, target, name, schema)
+    return found if found is not None else write_new(spark.createDataFrame([], schema), target, name)
 
 
 def insert_rows(df: DataFrame, target: str, name: str) -> DataFrame:
     """Append ``df`` to a table and return the inserted rows as written (a
-    separate staging copy, so the result does not re-read the whole table)."""
-    stage = f"{table_dir(target, name)}/_insert-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(stage)
-    inserted = df.sparkSession.read.parquet(stage)
-    inserted.write.mode("append").parquet(table_dir(target, name))
+    separate copy, so the result does not re-read the whole table)."""
+    inserted = staged(df, "insert")
+    append_rows(inserted, target, name)
     return inserted
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -85,18 +85,34 @@ def versions_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.versions"
 
 
-def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table as its last writer left it: the version that the pointer beside
-    it names, or the table's own files if nothing has rewritten them."""
-    versions = versions_path(root, name)
+POINTER_SCHEMA = "version string, schema string, pending string, column string, values array<string>"
+
+
+def current_pointer(spark: SparkSession, root: str, name: str) -> Row | None:
+    """What the pointer beside a table says, if the table has one."""
     try:
-        current = spark.read.schema("version string, schema string").json(f"{versions}/current").first()
+        return spark.read.schema(POINTER_SCHEMA).json(f"{versions_path(root, name)}/current").first()
     except AnalysisException:
-        current = None
-    if current is None:
+        return None
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table as its last writer left it: the version that the pointer beside
+    it names, or the table's own files if nothing has rewritten them.
+
+    The pointer can also name partitions that lie ready in a folder of their
+    own; they stand in for those of the same ``values`` in the table.
+    """
+    pointer, versions = current_pointer(spark, root, name), versions_path(root, name)
+    if pointer is None:
         return spark.read.parquet(table_path(root, name))
-    schema = StructType.fromJson(json.loads(current.schema))
-    return spark.read.schema(schema).parquet(f"{versions}/{current.version}").select(*schema.names)
+    schema = StructType.fromJson(json.loads(pointer.schema))
+    read = lambda path: spark.read.schema(schema).parquet(path).select(*schema.names)
+    table = read(f"{versions}/{pointer.version}" if pointer.version else table_path(root, name))
+    if pointer.pending is None:
+        return table
+    replaced = F.coalesce(F.col(pointer.column).cast("string").isin(pointer["values"]), F.lit(False))
+    return table.where(~replaced).union(read(f"{versions}/{pointer.pending}"))
 
 
 def read_table(
@@ -121,6 +137,17 @@ def payloads(spark: SparkSession, root: str, feed: str | None = None, market: st
     return df
 
 
+def all_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Landed payload rows together with those moved to the archive, if the
+    lake has one."""
+    landed = payloads(spark, root)
+    try:
+        archive = read_table(spark, root, "landed_archive")
+    except AnalysisException:
+        return landed
+    return landed.unionByName(archive.select(*[F.col(c).cast(landed.schema[c].dataType) for c in landed.columns]))
+
+
 # Measures a strategy can ask for by name: (table, column). Monthly revenue
 # and fundamentals are aligned to sessions by their own point-in-time rules
 # (see the signals plans); these are the daily ones.

@@ -23,7 +23,7 @@ from bourse.plans.screens import DEFAULT_SOURCE, QUOTE_COLUMNS, sector_screen
 from bourse.session import run_dir
 from bourse.sinks.tables import append_watermark, read_current, replace_partitions, write_versioned
 from bourse.sources.payloads import exploded, json_bodies, latest_valid, listed_quote_rows, otc_quote_rows
-from bourse.sources.tables import PRICE_COLUMNS, read_table
+from bourse.sources.tables import PRICE_COLUMNS, PRICE_SCHEMA, read_table
 
 ALERT_SCHEMA = (
     "date date, stock_id string, industries string, net_flow bigint, open decimal(7,2), high decimal(7,2), "
@@ -95,10 +95,8 @@ def stream_ingest_quotes(
         .start()
     )
     q.awaitTermination()
-    try:
-        return spark.read.parquet(f"{target}/daily_stock_price.parquet").select(*PRICE_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(PRICE_COLUMNS, ("date", "string", "bigint", "bigint", "decimal(7,2)", "decimal(7,2)", "decimal(7,2)", "decimal(7,2)", "decimal(7,2)", "bigint"))))
+    out = read_current(spark, target, "daily_stock_price", PRICE_SCHEMA)
+    return out if out is not None else spark.createDataFrame([], PRICE_SCHEMA)
 
 
 def stream_sector_alerts(

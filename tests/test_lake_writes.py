@@ -11,6 +11,7 @@ import pytest
 from lake import SCHEMAS, write_lake
 
 from bourse.plans.market import excess_return_vs_market
+from bourse.sinks import tables
 from bourse.sinks.tables import Lake, append_watermark, replace_partitions, write_versioned
 from bourse.sources.tables import read_table
 
@@ -56,3 +57,35 @@ def test_a_repeated_market_day_does_not_repeat_returns(spark, scratch):
     spark.createDataFrame([(DAY, ten, one, None, None), (DAY, None, None, None, None)], totals).write.parquet(os.path.join(scratch, "daily_total_trade.parquet"))
     found = excess_return_vs_market(spark, scratch).collect()
     assert [r.market_return for r in found] == [pytest.approx(1 / 9)]
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_merge_shows_all_its_changes_or_none(spark, scratch, single_file, monkeypatch):
+    columns = ["date", "stock_id", "strategy_name", "select_status"]
+    if single_file:
+        pd.DataFrame(STORED, columns=columns).to_parquet(os.path.join(scratch, "strategy_selections.parquet"))
+    else:
+        write_lake(spark, scratch, {"strategy_selections": STORED})
+    rows = lambda: sorted(map(tuple, read_table(spark, scratch, "strategy_selections").collect()), key=str)
+    new = [(DAY, "0050", "first", False), (DAY, "9999", "first", None)]
+    merged = spark.createDataFrame(new, SCHEMAS["strategy_selections"])
+    wanted = sorted([*new, STORED[2]], key=str)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # Stopped before the step, then between the step and the move.
+    for place, seen in (("point_to", sorted(STORED, key=str)), ("_overwrite_partitions", wanted)):
+        with monkeypatch.context() as m:
+            m.setattr(tables, place, stop)
+            with pytest.raises(RuntimeError):
+                tables.swap_partitions(merged, scratch, "strategy_selections", "date")
+            assert rows() == seen
+    tables.swap_partitions(merged, scratch, "strategy_selections", "date")
+    assert rows() == wanted
+    more = spark.createDataFrame([(NEXT, "1", "first", True)], SCHEMAS["strategy_selections"])
+    assert tables.insert_rows(more, scratch, "strategy_selections").count() == 1
+    assert rows() == sorted([*wanted, (NEXT, "1", "first", True)], key=str)
+    assert tables.create_table(spark, scratch, "strategy_selections", SCHEMAS["strategy_selections"]).count() == 4
+    tables.write_new(more, scratch, "strategy_selections")
+    assert rows() == [(NEXT, "1", "first", True)]

@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import feeds, indicators, ingest, market, quality, research, screens, signals, trading
+from bourse.plans import feeds, indicators, ingest, market, quality, research, screens, signals, trading, upkeep
 from bourse.streaming import jobs as streaming
 
 ORACLE_SQL = {
@@ -80,5 +80,6 @@ ORACLE_SQL = {
     "research_panel": research.RESEARCH_PANEL_SQL,
     "rule_strategy_signals": research.RULE_STRATEGY_SIGNALS_SQL,
     "adjusted_prices": research.ADJUSTED_PRICES_SQL,
+    "repair_price_history": upkeep.REPAIR_PRICE_HISTORY_SQL,
     "stream_sector_alerts": screens.SECTOR_FLOW_SCREEN_SQL,
 }

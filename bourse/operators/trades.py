@@ -11,6 +11,7 @@ Money stays in exact decimals; rounding happens only in the final columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -194,3 +195,39 @@ def positions(fills: DataFrame) -> DataFrame:
         F.last("_buy_px", ignorenulls=True).over(w).alias("cost"),
         "sale_price",
     )
+
+
+def match_oldest_first(fills: DataFrame, keys: Sequence[str] = ("portfolio_id", "stock_id")) -> DataFrame:
+    """Match sold lots with the oldest lots held: (*keys, buy_date, buy_price,
+    sell_date, sell_price, lots).
+
+    Number the lots of a stock in the order bought and, apart, in the order
+    sold; equal numbers belong together. So buys and sales are ranges of lot
+    numbers, and cutting them at each other's ends gives the matches. On one date sales
+    come first, then lower prices. Of a sale, only lots held at that point
+    count: with all lots bought before it (B) and sold up to it (S), the lots
+    really sold are S plus the least B - S so far, if that is negative.
+    """
+    # Fills alike in all but lots are one, so a group has a row for each date and price.
+    rows = fills.where("lots > 0").groupBy(*keys, "date", "side", "price").agg(F.sum("lots").alias("lots"))
+    w = Window.partitionBy(*keys).orderBy("date", F.col("side") == "buy", "price")
+    until, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
+    amount = lambda side: F.when(F.col("side") == side, F.col("lots")).otherwise(0)
+    totals = rows.withColumns({"bought": F.sum(amount("buy")).over(until), "sold": F.sum(amount("sell")).over(until)})
+    over = F.min(F.when(F.col("side") == "sell", F.col("bought") - F.col("sold")))
+    real = lambda sold, frame: sold + F.least(F.lit(0), over.over(frame))
+    ends = totals.withColumns({"sold_end": real(F.col("sold"), until), "sold_start": F.coalesce(real(F.col("sold") - F.col("lots"), before), F.lit(0))})
+    fill = F.struct("date", "price")
+    cuts = (
+        ends.where("side = 'buy' OR sold_end > sold_start")
+        .withColumn("end", F.when(F.col("side") == "buy", F.col("bought")).otherwise(F.col("sold_end")))
+        .groupBy(*keys, "end")
+        .agg(F.max(F.when(F.col("side") == "buy", fill)).alias("buy"), F.max(F.when(F.col("side") == "sell", fill)).alias("sell"))
+    )
+    down = Window.partitionBy(*keys).orderBy(F.col("end").desc())
+    # Going down, the last range end met is that of the range a lot lies in.
+    inside = {side: F.last(side, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, 0)) for side in ("buy", "sell")}
+    lots = F.col("end") - F.coalesce(F.lead("end").over(down), F.lit(0))
+    matched = cuts.withColumns({**inside, "lots": lots}).where("buy IS NOT NULL AND sell IS NOT NULL")
+    ends_of = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("buy", "sell") for c in ("date", "price")]
+    return matched.select(*keys, *ends_of, "lots").groupBy(*keys, "buy_date", "buy_price", "sell_date", "sell_price").agg(F.sum("lots").alias("lots"))

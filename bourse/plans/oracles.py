@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import feeds, indicators, ingest, market, quality, research, screens, signals, trading, upkeep
+from bourse.plans import feeds, indicators, ingest, market, quality, reports, research, screens, signals, trading, upkeep
 from bourse.streaming import jobs as streaming
 
 ORACLE_SQL = {
@@ -81,5 +81,9 @@ ORACLE_SQL = {
     "rule_strategy_signals": research.RULE_STRATEGY_SIGNALS_SQL,
     "adjusted_prices": research.ADJUSTED_PRICES_SQL,
     "repair_price_history": upkeep.REPAIR_PRICE_HISTORY_SQL,
+    "capital_flow_tree": reports.CAPITAL_FLOW_TREE_SQL,
+    "group_flow_momentum": reports.GROUP_FLOW_MOMENTUM_SQL,
+    "quote_gap_days": reports.QUOTE_GAP_DAYS_SQL,
+    "sector_leader_report": reports.SECTOR_LEADER_REPORT_SQL,
     "stream_sector_alerts": screens.SECTOR_FLOW_SCREEN_SQL,
 }

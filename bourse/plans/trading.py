@@ -26,6 +26,7 @@ from bourse.operators.trades import (
     daily_cash,
     dec,
     equal_lots,
+    match_oldest_first,
     normalized_fills,
     positions,
     price_points,
@@ -131,6 +132,23 @@ def cash_ledger(spark: SparkSession, root: str, capital=CAPITAL) -> DataFrame:
     return daily_cash(fill_cash_flows(spark, root), capital).select("portfolio_id", "date", "day_flow", "cash")
 
 
+def realized_profit(spark: SparkSession, root: str, commission=COMMISSION, tax=SALE_TAX) -> DataFrame:
+    """Profit of every sale against the oldest lots its portfolio held, after
+    commission on both sides and sale tax."""
+    proceeds = F.col("sell_price") * (dec(1) - dec(commission) - dec(tax)) - F.col("buy_price") * (dec(1) + dec(commission))
+    return match_oldest_first(_fills(spark, root)).select(
+        "portfolio_id",
+        "stock_id",
+        "buy_date",
+        "buy_price",
+        "sell_date",
+        "sell_price",
+        "lots",
+        (F.col("lots").cast("decimal(14,0)") * F.lit(LOT) * proceeds).cast(MONEY).alias("profit"),
+        F.date_diff("sell_date", "buy_date").alias("days_held"),
+    )
+
+
 def position_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Lots bought, sold and held, latest buy price and sale price per
     portfolio, stock and fill date."""

@@ -28,6 +28,7 @@ SCHEMAS = {
     "strategy_selections": "date date, stock_id string, strategy_name string, select_status boolean",
     "fills": "portfolio_id string, date date, stock_id string, side string, price decimal(7,2), lots bigint",
     "landed_payloads": "feed string, market string, as_of date, fetched_at timestamp, url string, body string",
+    "landed_archive": "feed string, market string, as_of date, fetched_at timestamp, url string, body string",
 }
 
 

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from bourse.plans import feeds, ingest, screens, user_functions
+from bourse.plans import feeds, ingest, reports, screens, user_functions
 from lake import write_lake
 
 T = dt.datetime(2024, 12, 20, 4, 0)
@@ -122,3 +122,23 @@ def test_revenue_and_holiday_loads(spark, small_lake, scratch):
     hol = ingest.ingest_holidays(spark, small_lake, target=scratch).toPandas()
     assert len(hol) > 0 and set(hol["year"]) == {"2025"} and not hol["holiday"].str.contains("交易日").any()
     assert ingest.ingest_holidays(spark, small_lake, target=scratch).count() == 0
+
+
+def test_calendar_audit_reads_archived_closures(spark, scratch):
+    """Made-up calendars: one closure withdrawn, one never published."""
+    day = lambda month, d, year=2021: dt.date(year, month, d)
+    fetched = dt.datetime(2020, 12, 20)
+    old = "title\n名稱, 日期,星期,說明\n新年,1月1日,五,x\n春節,2月10日2月11日,三四,x\n開始交易日,2月17日,三,x\n缺,3月1日,,x\n"
+    new = "title\n名稱,日期\n元旦,1月1日\n"
+    landed = lambda year, body: ("holidays", "listed", dt.date(year, 1, 1), fetched, f"u{year}", body)
+    price = lambda d, volume: (d, "1", volume, 1, None, None, None, None, None, 1)
+    root = write_lake(spark, scratch, {
+        "landed_archive": [landed(2021, old)],
+        "landed_payloads": [landed(2022, new)],
+        "closed_date": [(day(1, 1), "2021", "a"), (day(2, 10), "2021", None), (day(7, 2), "2021", "typhoon"), (day(7, 2), "2021", "b"), (day(5, 5, 2019), "2019", "x")],
+        "daily_stock_price": [price(day(2, 11), 5), price(day(7, 2), 0)],
+    })
+    assert sorted(tuple(r) for r in reports.closed_date_audit(spark, root).collect()) == [(day(2, 11), "published", "春節", True), (day(7, 2), "stored", "b/typhoon", False)]
+    assert {(r.date, r.holiday) for r in feeds.decode_holidays(spark, root).collect()} == {
+        (day(1, 1), "新年"), (day(2, 10), "春節"), (day(2, 11), "春節"), (day(2, 17), "開始交易日"), (day(1, 1, 2022), "元旦")
+    }

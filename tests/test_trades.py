@@ -4,6 +4,8 @@ worked examples of the sizing and cash rules."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 from bourse.plans import trading
@@ -69,3 +71,29 @@ def test_cash_and_mark_to_market(spark, tmp_path):
     assert ledger[D(2024, 1, 5)]["stock_value"] == Decimal("12000.000000")
     pos = {r["date"]: r for r in trading.position_ledger(spark, root).collect()}
     assert pos[D(2024, 1, 4)]["held"] == 1 and pos[D(2024, 1, 4)]["cost"] == Decimal("10.000000")
+
+
+def test_sales_use_the_oldest_lots(spark, tmp_path):
+    """Against a plain queue, with made-up fills that also sell too much."""
+    pick = random.Random(8)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(12)]
+    fills = [
+        (pick.choice("pq"), pick.choice(days), pick.choice("12"), pick.choice(["buy", "sell", " SELL"]), Decimal(pick.randint(1, 4)), pick.choice([-1, 0, 1, 1, 2, 5]))
+        for _ in range(400)
+    ]
+    expected: Counter = Counter()
+    for key in {(f[0], f[2]) for f in fills}:
+        held: list = []
+        mine = [(d, "buy" == s, p, n) for a, d, b, s, p, n in fills if (a, b) == key and n > 0]
+        for day, buys, price, lots in sorted(mine):
+            for _ in range(lots):
+                if buys:
+                    held.append((day, price))
+                elif held:
+                    expected[(*key, *held.pop(0), day, price)] += 1
+    root = write_lake(spark, str(tmp_path), {"fills": fills})
+    found = {tuple(r)[:6]: r for r in trading.realized_profit(spark, root).collect()}
+    assert {k: r.lots for k, r in found.items()} == expected
+    for (_, _, bought, cost, sold, price), r in found.items():
+        assert r.profit == 1000 * r.lots * (price * Decimal("0.995575") - cost * Decimal("1.001425"))
+        assert r.days_held == (sold - bought).days

@@ -13,7 +13,7 @@ from bourse.llm.id_shards import EliasFano, encode_corpus
 from bourse.llm.packing import pack_documents, write_buckets
 from bourse.llm.tokens import WordTokenizer, tokenizer_file
 
-ODD = ["a  b", " a", "a ", "a \n b", "a\n\n b c", "tab\t x", "don't we'll", "x\x1cy z", "é ẞ ΟΔΟΣ ΣΑΣ.", "<|endoftext|> a", "1234 5 6", "  ", "\u3000a b", "a !?b"]
+ODD = ["a  b", " a", "a ", "a \n b", "a\n\n b c", "tab\t x", "don't we'll", "x\x1cy z", "é ẞ ΟΔΟΣ ΣΑΣ.", "<|endoftext|> a", "1234 5 6", "  ", "\u3000a b", "a !?b", "don't!x (a.b)\nc's\nD", "\na", "a\n", "a\n\n\nb c\nd", "ΑΣ.Α aΣ.Σ", "e,\u0301 a.\u0338"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

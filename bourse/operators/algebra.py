@@ -20,7 +20,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.panels import asof_panel, decile_bin, number_axis, quantile_edges
+from bourse.operators.panels import asof_panel, decile_bin, number_axis
+from bourse.operators.quantiles import exact_quantiles
 
 KEYS = ("date", "stock_id")
 
@@ -219,7 +220,7 @@ def decile_score(panel: DataFrame, higher_is_better: bool = True) -> DataFrame:
     """Per date, right-closed quantile bins 0-9 over non-missing values;
     score = bin + 1 when higher is better, else 10 - bin."""
     v = panel.where(F.col("value").isNotNull())
-    edges = v.groupBy("date").agg(quantile_edges(F.col("value")).alias("_e"))
+    edges = exact_quantiles(v, ["date"], "value").select("date", F.col("edges").alias("_e"))
     b = decile_bin(F.col("value"), F.col("_e"))
     score = b + 1 if higher_is_better else F.lit(10) - b
     return v.join(edges, "date").select("date", "stock_id", score.cast("int").alias("value"))

@@ -120,12 +120,6 @@ def first_on_or_after(dates: DataFrame, col: str, calendar: DataFrame, out: str)
     return pos.join(hit, "_pos", "left").drop("_pos")
 
 
-def quantile_edges(values: Column, n: int = 10) -> Column:
-    """The n + 1 exact, linearly interpolated quantiles at 0, 1/n, ..., 1."""
-    probs = F.array(*[F.lit(i / n) for i in range(n + 1)])
-    return F.percentile(values, probs)
-
-
 def decile_bin(value: Column, edges: Column) -> Column:
     """Number of the inner edges (all but the first and last) strictly below
     ``value``: a right-closed quantile bin, 0 to 9."""

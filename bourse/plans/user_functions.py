@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.udf import apply_cross_section, apply_indicator
+from bourse.operators.udf import CrossSection, apply_cross_section, apply_indicator
 from bourse.plans.signals import fundamentals_panel, price_axis
 from bourse.sources.tables import read_table
 
@@ -21,10 +21,20 @@ def rolling_zscore(series: pd.Series, n: int = 20) -> pd.Series:
     return (series - mean) / std.where(std > 0)
 
 
-def percentile_rank(series: pd.Series) -> pd.Series:
-    """Example cross-section: each value's percentile rank among the
-    session's non-missing values (0 to 1, ties averaged)."""
-    return series.rank(pct=True)
+def _merge_moments(a: Sequence[float], b: Sequence[float]) -> Sequence[float]:
+    n = a[0] + b[0]
+    gap = b[1] - a[1]
+    return n, a[1] + gap * b[0] / n, a[2] + b[2] + gap * gap * a[0] * b[0] / n
+
+
+#: Example cross-section: distance from the date's mean, in standard
+#: deviations (NaN if all values are equal). The summary is the number of
+#: values, their mean and the sum of squared distances from it.
+STANDARD_SCORE = CrossSection(
+    add=lambda v: (len(v), v.mean(), ((v - v.mean()) ** 2).sum()),
+    merge=_merge_moments,
+    finish=lambda v, s: (v - s[1]) / ((s[2] / s[0]) ** 0.5 or float("nan")),
+)
 
 
 def apply_user_indicator(
@@ -37,7 +47,7 @@ def apply_user_indicator(
 
 
 def apply_cross_section_function(
-    spark: SparkSession, root: str, func: Callable[[pd.Series], pd.Series] = percentile_rank, factor: str = "pb"
+    spark: SparkSession, root: str, func: CrossSection = STANDARD_SCORE, factor: str = "pb"
 ) -> DataFrame:
     """Run ``func`` across all stocks of each session on the point-in-time
     fundamentals ``factor`` (the latest figure available that day)."""

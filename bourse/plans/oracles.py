@@ -7,7 +7,7 @@ the Spark plans, and serve as checks of the jobs.
 
 from __future__ import annotations
 
-from bourse.plans import feeds, indicators, ingest, market, quality, reports, research, screens, signals, trading, upkeep
+from bourse.plans import backtests, feeds, indicators, ingest, market, quality, reports, research, screens, signals, trading, upkeep
 from bourse.streaming import jobs as streaming
 
 ORACLE_SQL = {
@@ -80,6 +80,10 @@ ORACLE_SQL = {
     "research_panel": research.RESEARCH_PANEL_SQL,
     "rule_strategy_signals": research.RULE_STRATEGY_SIGNALS_SQL,
     "adjusted_prices": research.ADJUSTED_PRICES_SQL,
+    "strategy_backtest": backtests.STRATEGY_BACKTEST_SQL,
+    "strategy_search": backtests.STRATEGY_SEARCH_SQL,
+    "factor_decile_returns": backtests.FACTOR_DECILE_RETURNS_SQL,
+    "leader_forward_returns": backtests.LEADER_FORWARD_RETURNS_SQL,
     "repair_price_history": upkeep.REPAIR_PRICE_HISTORY_SQL,
     "capital_flow_tree": reports.CAPITAL_FLOW_TREE_SQL,
     "group_flow_momentum": reports.GROUP_FLOW_MOMENTUM_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def components(edges: DataFrame) -> DataFrame:
         return links.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
 
     links = edges.where("a != b").select("a", "b")
-    for step in range(100):
+    for step in count():
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
         after = handed(handed(both, True), False).where("a != b").distinct()
         after.write.parquet(f"{path}/{step}")

@@ -59,17 +59,21 @@ def firing_groups(nets: DataFrame, axis: DataFrame, members: DataFrame, group_co
 
 
 def sector_screen(flows: DataFrame, category: DataFrame, prices: DataFrame, source: str = DEFAULT_SOURCE, streak: int = 3) -> DataFrame:
-    """The sector screen over given flow, taxonomy and price frames.
-
-    A stock leading several industries on a date is one row; ``industries``
-    lists them sorted and joined by '/'.
-    """
+    """The sector screen over given flow, taxonomy and price frames."""
     flows = flows.select(*NET_INPUTS)
     nets = net_flow(flows)
     axis = date_axis(flows)
     members = memberships(category, source)
     firing = firing_groups(nets, axis, members, INDUSTRY, streak)
-    leaders = group_leaders(firing, nets, members, INDUSTRY)
+    return quoted_leaders(group_leaders(firing, nets, members, INDUSTRY), prices)
+
+
+def quoted_leaders(leaders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each leader (date, industry_name, stock_id, net) with its quote.
+
+    A stock leading several industries on a date is one row; ``industries``
+    lists them sorted and joined by '/'.
+    """
     folded = leaders.groupBy("date", "stock_id").agg(
         F.array_join(F.sort_array(F.collect_set("industry_name")), "/").alias("industries"),
         F.max("net").alias("net_flow"),

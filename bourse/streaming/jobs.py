@@ -1,9 +1,9 @@
 """Structured Streaming versions of the quote load and the sector screen.
 
 Both jobs read their landing folder as a file stream and process micro-batches
-with ``foreachBatch``. Each batch first appends its new input to a store
-partitioned by date, then rebuilds every date the batch touched from *all*
-input stored for it, and replaces those dates' partitions whole. Replaying a
+with ``foreachBatch``. Each batch first appends its new input to a store,
+then rebuilds every date the batch touched from *all* input stored for it, and
+replaces those dates whole. Replaying a
 batch after a failure therefore rewrites the same partitions with the same
 rows: progress lives in the stream checkpoint, results are idempotent, and a
 restart neither loses nor repeats output. ``trigger(availableNow=True)``
@@ -18,8 +18,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bourse.operators.common import date_axis
+from bourse.operators.flows import INDUSTRY, group_flow, group_leaders, memberships, net_flow, rising_streak
 from bourse.plans.feeds import LISTED_QUOTE_CELLS_SQL, OTC_QUOTE_CELLS_SQL, quote_bodies_sql
-from bourse.plans.screens import DEFAULT_SOURCE, QUOTE_COLUMNS, sector_screen
+from bourse.plans.screens import DEFAULT_SOURCE, QUOTE_COLUMNS, quoted_leaders
 from bourse.session import run_dir
 from bourse.sinks.tables import append_watermark, read_current, replace_partitions, write_versioned
 from bourse.sources.payloads import exploded, json_bodies, latest_valid, listed_quote_rows, otc_quote_rows
@@ -29,6 +31,7 @@ ALERT_SCHEMA = (
     "date date, stock_id string, industries string, net_flow bigint, open decimal(7,2), high decimal(7,2), "
     "low decimal(7,2), close decimal(7,2), volume bigint, spread decimal(7,2), daily_return double"
 )
+DAY_SCHEMA = "date date, industry_name string, flow bigint, stock_id string, net bigint"
 
 
 def file_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -99,6 +102,15 @@ def stream_ingest_quotes(
     return out if out is not None else spark.createDataFrame([], PRICE_SCHEMA)
 
 
+def sector_days(flows: DataFrame, members: DataFrame) -> DataFrame:
+    """(date, industry_name, flow, stock_id, net): each industry's net flow and
+    its leading stock; a date without any has one row of NULLs."""
+    nets = net_flow(flows)
+    groups = group_flow(nets, members, INDUSTRY).select("date", *INDUSTRY, "flow")
+    led = groups.join(group_leaders(groups, nets, members, INDUSTRY), ["date", *INDUSTRY])
+    return nets.select("date").distinct().join(led, "date", "left").select("date", *INDUSTRY, "flow", "stock_id", "net")
+
+
 def stream_sector_alerts(
     spark: SparkSession,
     root: str,
@@ -108,35 +120,44 @@ def stream_sector_alerts(
     streak: int = 3,
 ) -> DataFrame:
     """Streaming sector screen: flows arrive as a stream, taxonomy and
-    prices are static. Each batch stores its flow rows, then recomputes the
-    screen for every date from the earliest touched one onwards, reading only
-    the ``streak`` axis dates before it as history, and replaces those dates
-    in the alert table. Returns the current alert table."""
+    prices are static. Returns the current alert table.
+
+    Between batches the stream keeps, for every date and industry, the net
+    flow and the leading stock (``sector_days``). A batch sums up only the
+    dates it has rows for; alerts then follow from that small table, for those
+    dates and the ``streak`` dates after each. Flow rows of other dates are
+    not read again.
+    """
     target = target or run_dir(spark, "alerts")
     checkpoint = checkpoint or f"{target}/_checkpoints/stream_sector_alerts"
     store_path = f"{target}/_flows.parquet"
-    category = read_table(spark, root, "stock_category")
+    members = memberships(read_table(spark, root, "stock_category"), source)
     prices = read_table(spark, root, "daily_stock_price", ("date", "stock_id", *QUOTE_COLUMNS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = batch.agg(F.min("date")).first()[0]
-        if first is None:
+        session = batch.sparkSession
+        touched = [r[0] for r in batch.select("date").where("date IS NOT NULL").distinct().collect()]  # calendar days
+        if not touched:
             return
-        # The store is partitioned by month: a daily batch appends to one
-        # partition and the recompute prunes to the months it needs.
+        # Partitioned by month: a daily batch appends to one partition and
+        # reads one back.
         month = F.date_format("date", "yyyy-MM")
         batch.withColumn("month", month).repartition("month").write.mode("append").partitionBy("month").parquet(store_path)
-        session = batch.sparkSession
-        store = session.read.parquet(store_path)
-        dates = store.select("date").distinct().where(F.col("date") < F.lit(first))
-        w = Window.orderBy(F.col("date").desc())
-        back = dates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= streak).agg(F.min("date")).first()[0] or first
-        history = store.where((F.col("month") >= F.lit(back.strftime("%Y-%m"))) & (F.col("date") >= F.lit(back)))
-        history = history.drop("month").distinct()
-        fresh = sector_screen(history, category, prices, source, streak).where(F.col("date") >= F.lit(first))
+        months = {d.strftime("%Y-%m") for d in touched}
+        flows = session.read.parquet(store_path).where(F.col("month").isin(*months) & F.col("date").isin(touched))
+
+        old_days = read_current(session, target, "sector_days", DAY_SCHEMA)
+        new_days = sector_days(flows, members)
+        days = new_days if old_days is None else old_days.where(~F.col("date").isin(touched)).unionByName(new_days)
+        days = write_versioned(days, target, "sector_days")
+
+        axis = date_axis(days)
+        back = Window.orderBy("date").rowsBetween(-streak, 0)
+        hit = axis.withColumn("hit", F.max(F.col("date").isin(touched)).over(back)).where("hit").select("date")
+        firing = rising_streak(days.where("industry_name IS NOT NULL"), axis, INDUSTRY, "flow", streak).where("fires")
+        fresh = quoted_leaders(firing.join(F.broadcast(hit), "date", "left_semi"), prices)
         old = read_current(session, target, "sector_alerts", ALERT_SCHEMA)
-        keep = old.where(F.col("date") < F.lit(first)) if old is not None else None
-        table = fresh if keep is None else keep.unionByName(fresh)
+        table = fresh if old is None else old.join(F.broadcast(hit), "date", "left_anti").unionByName(fresh)
         write_versioned(table, target, "sector_alerts")
 
     q = (

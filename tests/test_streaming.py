@@ -9,6 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from bourse.plans import screens
+from bourse.sinks.tables import read_current
 from bourse.streaming import jobs
 from oracle import rows_of
 
@@ -35,6 +36,11 @@ def test_alerts_with_late_batches_equal_batch_screen(spark, small_lake, scratch)
     got = streamed.toPandas()
     cols = list(want.columns)
     assert rows_of(got, cols) == rows_of(want, cols)
+    # A date's group flows are kept, and are those of all its rows.
+    days = read_current(spark, target, "sector_days", jobs.DAY_SCHEMA).where("industry_name IS NOT NULL")
+    flows = screens.group_flow_daily(spark, lake).where("subindustry_name IS NULL")
+    assert days.select("date", "industry_name").distinct().count() == days.count()
+    assert days.agg(F.sum("flow")).first()[0] == flows.agg(F.sum("flow")).first()[0]
     again = jobs.stream_sector_alerts(spark, lake, target=target).toPandas()
     assert rows_of(again, cols) == rows_of(want, cols)
 

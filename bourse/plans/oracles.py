@@ -79,6 +79,7 @@ ORACLE_SQL = {
     "price_constraint_check": quality.PRICE_CONSTRAINT_CHECK_SQL,
     "research_panel": research.RESEARCH_PANEL_SQL,
     "rule_strategy_signals": research.RULE_STRATEGY_SIGNALS_SQL,
+    "institution_cost_basis": research.INSTITUTION_COST_BASIS_SQL,
     "adjusted_prices": research.ADJUSTED_PRICES_SQL,
     "strategy_backtest": backtests.STRATEGY_BACKTEST_SQL,
     "strategy_search": backtests.STRATEGY_SEARCH_SQL,

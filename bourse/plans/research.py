@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,9 +120,8 @@ def rule_strategy_signals(spark: SparkSession, root: str, rules: dict[str, Calla
     return Panels(dense).select(RULES if rules is None else rules).select("strategy_name", "date", "stock_id")
 
 
-def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Open, high, low and close of every price row, adjusted backwards for
-    ex-rights days.
+def quotes_with_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Every price row with its ``factor``, partitioned by stock.
 
     On such a day the exchange's reference price (close - spread) differs from
     the last close. The factor of a row is the product of these ratios over
@@ -135,8 +135,60 @@ def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
     ratio = F.when(known, reference.cast("double") / F.col("last_close").cast("double")).otherwise(1.0)
     later = stock.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.coalesce(F.product("ratio").over(later), F.lit(1.0))
-    out = rows.withColumn("last_close", last_close).withColumn("ratio", ratio).withColumn("factor", factor)
-    return out.select("date", "stock_id", "factor", *[(F.col(c) * F.col("factor")).alias(f"adj_{c}") for c in ("open", "high", "low", "close")])
+    return rows.withColumn("last_close", last_close).withColumn("ratio", ratio).withColumn("factor", factor).drop("last_close", "ratio")
+
+
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low and close of every price row, adjusted backwards for
+    ex-rights days."""
+    prices = [(F.col(c) * F.col("factor")).alias(f"adj_{c}") for c in ("open", "high", "low", "close")]
+    return quotes_with_factor(spark, root).select("date", "stock_id", "factor", *prices)
+
+
+INVESTORS = ("foreigner", "dealer", "investment_trust")
+
+
+def average_costs(days: pd.DataFrame, flows: pd.DataFrame) -> pd.DataFrame:
+    """What each investor holds of one stock after each day, and its average
+    price. A purchase moves the average, a sale does not; who has sold out
+    begins anew."""
+    days = days.sort_values("date", ignore_index=True)
+    flows = flows.drop(columns="stock_id").groupby("date").max().reindex(days["date"], fill_value=0)
+    found = []
+    for investor in INVESTORS:
+        held, cost, after = 0, 0.0, []
+        for price, bought, sold in zip(days["price"], flows[f"{investor}_buy"].tolist(), flows[f"{investor}_sell"].tolist(), strict=True):
+            if price > 0:  # a day with trade
+                if bought:
+                    cost = (held * cost + bought * price) / (held + bought)
+                held = max(held + bought - sold, 0)
+            after.append((held, cost))
+        shares, costs = zip(*after, strict=True) if after else ((), ())
+        found.append(days[["date", "stock_id", "adj_close"]].assign(investor=investor, shares=shares, cost=costs))
+    out = pd.concat(found)
+    out = out[out["shares"] > 0]
+    return out.assign(gain=out["adj_close"] / out["cost"] - 1)[["date", "stock_id", "investor", "shares", "cost", "gain"]]
+
+
+def institution_cost_basis(spark: SparkSession, root: str) -> DataFrame:
+    """Shares that each kind of institution has built up in a stock, their
+    average cost and the gain on them, per session, in adjusted prices.
+
+    An average cost depends on every earlier day, so each stock's days, which
+    are few, are followed in order; both tables are shuffled once, by stock.
+    """
+    amounts = [f"{i}_{side}" for i in INVESTORS for side in ("buy", "sell")]
+    flows = read_table(spark, root, "daily_institution_trade", ("date", "stock_id", *amounts)).where("stock_id IS NOT NULL")
+    flows = flows.select("date", "stock_id", *[F.greatest(F.coalesce(a, F.lit(0)), F.lit(0)).alias(a) for a in amounts])
+    traded = (F.col("volume") > 0) & (F.col("value") > 0)
+    days = quotes_with_factor(spark, root).select(
+        "date",
+        "stock_id",
+        F.when(traded, F.col("value") / F.col("volume") * F.col("factor")).alias("price"),
+        (F.col("close") * F.col("factor")).alias("adj_close"),
+    )
+    schema = "date date, stock_id string, investor string, shares bigint, cost double, gain double"
+    return days.groupBy("stock_id").cogroup(flows.groupBy("stock_id")).applyInPandas(average_costs, schema)
 
 
 _ONE_ROW_SQL = """
@@ -185,3 +237,23 @@ f AS (SELECT q.*, coalesce(exp(sum(ln(r.r)) OVER (PARTITION BY q.stock_id ORDER
       FROM q LEFT JOIN r USING (date, stock_id))
 SELECT date, stock_id, factor, open * factor AS adj_open, high * factor AS adj_high, low * factor AS adj_low, close * factor AS adj_close FROM f
 """
+
+INSTITUTION_COST_BASIS_SQL = f"""
+WITH RECURSIVE adj AS ({ADJUSTED_PRICES_SQL}),
+{_ONE_ROW_SQL},
+f AS (
+  {" UNION ALL ".join(f"SELECT date, stock_id, '{i}' AS investor, greatest(max({i}_buy), 0) AS b, greatest(max({i}_sell), 0) AS s FROM daily_institution_trade GROUP BY ALL" for i in INVESTORS)}),
+d AS (
+  SELECT q.date, q.stock_id, i.investor, a.adj_close, row_number() OVER (PARTITION BY q.stock_id, i.investor ORDER BY q.date) AS n,
+    CASE WHEN q.volume > 0 AND q.value > 0 THEN coalesce(f.b, 0) ELSE 0 END AS b, CASE WHEN q.volume > 0 AND q.value > 0 THEN coalesce(f.s, 0) ELSE 0 END AS s,
+    CASE WHEN q.volume > 0 THEN q.value::DOUBLE / q.volume * a.factor END AS price
+  FROM q JOIN adj a USING (date, stock_id) CROSS JOIN (SELECT DISTINCT investor FROM f) i
+  LEFT JOIN f ON f.date = q.date AND f.stock_id = q.stock_id AND f.investor = i.investor),
+r AS (
+  SELECT DISTINCT stock_id, investor, 0::BIGINT AS n, 0::BIGINT AS shares, 0::DOUBLE AS cost FROM d
+  UNION ALL
+  SELECT d.stock_id, d.investor, d.n, greatest(r.shares + d.b - d.s, 0)::BIGINT,
+    CASE WHEN d.b > 0 THEN (r.shares * r.cost + d.b * d.price) / (r.shares + d.b) ELSE r.cost END
+  FROM r JOIN d ON d.stock_id = r.stock_id AND d.investor = r.investor AND d.n = r.n + 1)
+SELECT date, stock_id, investor, shares, cost, adj_close / cost - 1 AS gain FROM r JOIN d USING (stock_id, investor, n) WHERE shares > 0
+"""

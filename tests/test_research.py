@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from lake import write_lake
 from pyspark.sql import functions as F
@@ -83,3 +84,13 @@ def test_adjusted_closes_grow_by_the_exchange_reference(spark, small_lake):
         known = stated.notna() & grown.notna()
         assert abs(grown[known] / stated[known] - 1).max() < 1e-9
         assert stock["factor"].iloc[-1] == 1
+
+
+def test_average_cost_begins_anew_after_selling_out():
+    # Made-up trades: buy 10 at 2 and 30 at 4, sell 20, a day without trade, sell more than held, buy 5 at 6.
+    days = pd.DataFrame({"date": DAYS, "stock_id": "1", "price": [2.0, 4.0, None, 5.0, 6.0], "adj_close": [2.0, None, 7.0, 5.0, 9.0]})
+    none = dict.fromkeys([f"{i}_{s}" for i in research.INVESTORS[1:] for s in ("buy", "sell")], 0)
+    flows = pd.DataFrame({"date": DAYS, "stock_id": "1", "foreigner_buy": [10, 30, 99, 0, 5], "foreigner_sell": [0, 20, 0, 50, 0], **none})
+    got = research.average_costs(days, flows)
+    assert got[["date", "shares", "cost"]].to_numpy().tolist() == [[DAYS[0], 10, 2.0], [DAYS[1], 20, 3.5], [DAYS[2], 20, 3.5], [DAYS[4], 5, 6.0]]
+    assert got["gain"].tolist()[2:] == [1.0, 0.5]

@@ -55,6 +55,7 @@ ORACLE_SQL = {
     "position_ledger": trading.POSITION_LEDGER_SQL,
     "stop_loss_exits": trading.STOP_LOSS_EXITS_SQL,
     "mark_to_market": trading.MARK_TO_MARKET_SQL,
+    "portfolio_attribution": trading.PORTFOLIO_ATTRIBUTION_SQL,
     "portfolio_drawdown": trading.PORTFOLIO_DRAWDOWN_SQL,
     "strategy_trip_stats": trading.STRATEGY_TRIP_STATS_SQL,
     "decode_listed_quotes": feeds.DECODE_LISTED_QUOTES_SQL,

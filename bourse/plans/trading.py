@@ -155,15 +155,16 @@ def position_ledger(spark: SparkSession, root: str) -> DataFrame:
     return positions(_fills(spark, root))
 
 
-def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: int = 5) -> DataFrame:
-    """Daily valuation of every portfolio from its first fill to the last
-    price date: cash, held lots at the close (else the latest close of the
-    ``lookback`` previous sessions, else 0), total, held and sold ids.
+def valued_holdings(spark: SparkSession, root: str, lookback: int = 5) -> tuple[DataFrame, int, DataFrame, DataFrame] | None:
+    """(calendar, last session, fills, holdings), all by session number:
+    ``holdings`` has the value ``_v`` of every stock that a portfolio holds
+    after a session, at the close, else the latest close of the ``lookback``
+    previous sessions, else 0. None without fills or prices.
 
     Fills, positions and prices are mapped to session numbers of a broadcast
     calendar. Holdings and quotes become validity intervals that are exploded
     over session numbers, so each join is an equi-join on (stock, session)
-    or (portfolio, session) and the work is proportional to the position-days.
+    and the work is proportional to the position-days.
     """
     flows = fill_cash_flows(spark, root)
     stored = read_table(spark, root, "daily_stock_price", ("date", "stock_id", "close"))
@@ -171,11 +172,7 @@ def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: in
     prices = stored.where(F.col("close").isNotNull() & F.col("stock_id").isNotNull())
     first_fill = flows.agg(F.min("date")).first()[0]
     if span[1] is None or first_fill is None:
-        return spark.createDataFrame(
-            [],
-            "portfolio_id string, date date, cash decimal(24,6), stock_value decimal(24,6), "
-            "total decimal(24,6), held_ids array<string>, sold_ids array<string>",
-        )
+        return None
     closed = read_table(spark, root, "closed_date", ("date",))
     cal = number_axis(sessions(closed, day_range(spark, min(span[0], first_fill), span[1])), "session_no")
     cal = F.broadcast(cal)
@@ -186,20 +183,9 @@ def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: in
             F.col("day").alias("date"), (F.col("before") + 1).alias("session_no")
         )
     )
-    # Used four times below (starts, cash, positions, sales): computed once.
+    # Used several times (starts, cash, positions, sales): computed once.
     fl = flows.join(idx, "date").where(F.col("session_no") <= last_no).cache()
 
-    starts = fl.groupBy("portfolio_id").agg(F.min("session_no").alias("s0"))
-    dense = starts.select("portfolio_id", F.explode(F.sequence("s0", F.lit(last_no))).alias("session_no"))
-
-    day_flow = fl.groupBy("portfolio_id", "session_no").agg(F.sum("cash_flow").alias("flow"))
-    wcash = Window.partitionBy("portfolio_id").orderBy("session_no").rowsBetween(Window.unboundedPreceding, 0)
-    cash = dense.join(day_flow, ["portfolio_id", "session_no"], "left").select(
-        "portfolio_id",
-        "session_no",
-        (dec(capital) + F.coalesce(F.sum("flow").over(wcash), dec(0))).cast(MONEY).alias("cash"),
-    )
-
     signed = F.when(F.col("side") == "buy", F.col("lots")).otherwise(-F.col("lots"))
     chg = fl.groupBy("portfolio_id", "stock_id", "session_no").agg(F.sum(signed).alias("chg"))
     wpos = Window.partitionBy("portfolio_id", "stock_id").orderBy("session_no")
@@ -229,6 +215,33 @@ def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: in
         "stock_id",
         (F.col("lots").cast("decimal(20,0)") * F.lit(LOT) * F.coalesce(F.col("close"), dec("0.00"))).alias("_v"),
     )
+    return cal, last_no, fl, valued
+
+
+def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: int = 5) -> DataFrame:
+    """Daily valuation of every portfolio from its first fill to the last
+    price date: cash, held lots at the close (else the latest close of the
+    ``lookback`` previous sessions, else 0), total, held and sold ids."""
+    books = valued_holdings(spark, root, lookback)
+    if books is None:
+        return spark.createDataFrame(
+            [],
+            "portfolio_id string, date date, cash decimal(24,6), stock_value decimal(24,6), "
+            "total decimal(24,6), held_ids array<string>, sold_ids array<string>",
+        )
+    cal, last_no, fl, valued = books
+
+    starts = fl.groupBy("portfolio_id").agg(F.min("session_no").alias("s0"))
+    dense = starts.select("portfolio_id", F.explode(F.sequence("s0", F.lit(last_no))).alias("session_no"))
+
+    day_flow = fl.groupBy("portfolio_id", "session_no").agg(F.sum("cash_flow").alias("flow"))
+    wcash = Window.partitionBy("portfolio_id").orderBy("session_no").rowsBetween(Window.unboundedPreceding, 0)
+    cash = dense.join(day_flow, ["portfolio_id", "session_no"], "left").select(
+        "portfolio_id",
+        "session_no",
+        (dec(capital) + F.coalesce(F.sum("flow").over(wcash), dec(0))).cast(MONEY).alias("cash"),
+    )
+
     book = valued.groupBy("portfolio_id", "session_no").agg(
         F.sum("_v").cast(MONEY).alias("stock_value"), F.sort_array(F.collect_set("stock_id")).alias("held_ids")
     )
@@ -252,6 +265,36 @@ def mark_to_market(spark: SparkSession, root: str, capital=CAPITAL, lookback: in
     )
 
 
+def portfolio_attribution(spark: SparkSession, root: str, capital=CAPITAL, lookback: int = 5) -> DataFrame:
+    """Profit of every portfolio and month by industry, after fees and tax,
+    and its share of what the portfolio was worth when the month began.
+
+    A stock's profit is its value at the month's last session, less that at
+    the last session before, plus the cash flows of its fills in between. So
+    a month's profits add up to the portfolio's change in total value, and
+    its opening value is the capital and all earlier profits.
+    """
+    books = valued_holdings(spark, root, lookback)
+    if books is None:
+        return spark.createDataFrame([], "portfolio_id string, month date, industry_name string, profit decimal(24,6), contribution double")
+    cal, _, fills, valued = books
+    months = cal.select("session_no", F.trunc("date", "month").alias("month"))
+    ends = months.groupBy("month").agg(F.max("session_no").alias("session_no"))
+    ends = ends.withColumn("next", F.lead("month").over(Window.orderBy("month")))  # a row a month
+    held = valued.join(F.broadcast(ends), "session_no")
+    parts = (
+        held.select("portfolio_id", "month", "stock_id", F.col("_v").cast(MONEY).alias("profit"))
+        .unionByName(held.where("next IS NOT NULL").select("portfolio_id", F.col("next").alias("month"), "stock_id", (-F.col("_v")).cast(MONEY).alias("profit")))
+        .unionByName(fills.join(F.broadcast(months), "session_no").select("portfolio_id", "month", "stock_id", F.col("cash_flow").alias("profit")))
+    )
+    stocks = parts.groupBy("portfolio_id", "month", "stock_id").agg(F.sum("profit").alias("profit"))
+    info = read_table(spark, root, "stock_info", ("stock_id", "industry_name"))
+    out = stocks.join(info, "stock_id", "left").groupBy("portfolio_id", "month", "industry_name").agg(F.sum("profit").cast(MONEY).alias("profit"))
+    before = Window.partitionBy("portfolio_id").orderBy(F.months_between("month", F.lit("1970-01-01")).cast("int")).rangeBetween(Window.unboundedPreceding, -1)
+    opening = dec(capital) + F.coalesce(F.sum("profit").over(before), dec(0))
+    return out.withColumn("contribution", F.try_divide(F.col("profit").cast("double"), opening.cast("double")))
+
+
 def stop_loss_exits(spark: SparkSession, root: str, loss=STOP_LOSS, fee=SIDE_FEE) -> DataFrame:
     """Round trips with a stop loss: exit at the first close at least
     ``loss`` below the entry open, else at the signal's exit.
@@ -419,8 +462,8 @@ SELECT x.strategy_name, x.stock_id, x.date_buy, x.open, x.exit_date, x.reason, c
 FROM x LEFT JOIN pp c ON c.date = x.exit_date AND c.stock_id = x.stock_id
 """
 
-MARK_TO_MARKET_SQL = f"""
-WITH {_FILLS_SQL},
+_VALUATION_SQL = f"""
+{_FILLS_SQL},
 b AS (SELECT min(date) AS d0, max(date) AS d1 FROM daily_stock_price),
 c AS (
   SELECT d::DATE AS date FROM generate_series((SELECT least(d0, (SELECT min(date) FROM f)) FROM b),
@@ -447,13 +490,29 @@ val AS (
   FROM hold h),
 book AS (SELECT portfolio_id, n, sum(lots * 1000 * px) AS sv, list_sort(list(DISTINCT stock_id)) AS held_ids
          FROM val GROUP BY ALL),
-sold AS (SELECT portfolio_id, n, list_sort(list(DISTINCT stock_id)) AS sold_ids FROM fs WHERE side = 'sell' GROUP BY ALL)
+sold AS (SELECT portfolio_id, n, list_sort(list(DISTINCT stock_id)) AS sold_ids FROM fs WHERE side = 'sell' GROUP BY ALL)"""
+
+MARK_TO_MARKET_SQL = f"""
+WITH {_VALUATION_SQL}
 SELECT c.portfolio_id, c.date, c.cash, coalesce(b.sv, 0)::DECIMAL(24,6) AS stock_value,
        (c.cash + coalesce(b.sv, 0))::DECIMAL(24,6) AS total,
        coalesce(b.held_ids, []::VARCHAR[]) AS held_ids, coalesce(s.sold_ids, []::VARCHAR[]) AS sold_ids
 FROM cash c LEFT JOIN book b USING (portfolio_id, n) LEFT JOIN sold s USING (portfolio_id, n)
 """
 
+PORTFOLIO_ATTRIBUTION_SQL = f"""
+WITH {_VALUATION_SQL},
+m AS (SELECT *, lag(e) OVER (ORDER BY month) AS s FROM (SELECT date_trunc('month', date)::DATE AS month, max(n) AS e FROM cal GROUP BY ALL)),
+x AS (SELECT portfolio_id, month, stock_id, (lots * 1000 * px)::DECIMAL(24,6) AS profit FROM val JOIN m ON val.n = m.e
+      UNION ALL SELECT portfolio_id, month, stock_id, (-lots * 1000 * px)::DECIMAL(24,6) FROM val JOIN m ON val.n = m.s
+      UNION ALL SELECT portfolio_id, month, stock_id, cash_flow FROM fs JOIN m ON fs.n > coalesce(m.s, 0) AND fs.n <= m.e),
+total AS (SELECT c.portfolio_id, c.n, c.cash + coalesce(b.sv, 0) AS total FROM cash c LEFT JOIN book b USING (portfolio_id, n))
+SELECT x.portfolio_id, x.month, i.industry_name, sum(x.profit)::DECIMAL(24,6) AS profit,
+       sum(x.profit)::DOUBLE / nullif(coalesce(any_value(t.total), 1000000), 0)::DOUBLE AS contribution
+FROM x JOIN m USING (month) LEFT JOIN total t ON t.portfolio_id = x.portfolio_id AND t.n = m.s LEFT JOIN stock_info i ON i.stock_id = x.stock_id
+GROUP BY x.portfolio_id, x.month, i.industry_name
+"""
+
 
 def portfolio_drawdown(spark: SparkSession, root: str, capital=CAPITAL) -> DataFrame:
     """Per portfolio and session: total value, daily return against the

@@ -8,6 +8,8 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from bourse.plans import trading
 from lake import write_lake
 
@@ -97,3 +99,10 @@ def test_sales_use_the_oldest_lots(spark, tmp_path):
     for (_, _, bought, cost, sold, price), r in found.items():
         assert r.profit == 1000 * r.lots * (price * Decimal("0.995575") - cost * Decimal("1.001425"))
         assert r.days_held == (sold - bought).days
+
+
+def test_monthly_profits_add_up_to_the_change_of_total(spark, small_lake):
+    profits = trading.portfolio_attribution(spark, small_lake).groupBy("portfolio_id").agg(F.sum("profit").alias("profit"))
+    ends = trading.mark_to_market(spark, small_lake).groupBy("portfolio_id").agg(F.max_by("total", "date").alias("total"))
+    both = ends.join(profits, "portfolio_id").collect()
+    assert both and all(r.total - trading.CAPITAL == r.profit for r in both)

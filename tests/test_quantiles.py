@@ -30,6 +30,21 @@ def test_one_value_may_fill_a_group(spark):
     assert exact_quantiles(rows, ["k"], "v").first().edges == pytest.approx(np.quantile(values, np.linspace(0, 1, 11)))
 
 
+def test_rows_may_arrive_in_another_order_each_time(spark):
+    def mixed(batches):
+        for batch in batches:
+            yield batch.sample(frac=1)
+
+    rows = spark.range(60000).selectExpr("1 AS k", "CAST(id AS DOUBLE) AS v").mapInPandas(mixed, "k int, v double")
+    spark.conf.set("spark.sql.exchange.reuse", "false")  # every use computes the rows anew
+    try:
+        got = [exact_quantiles(rows, ["k"], "v", parts=10).first() for _ in range(3)]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    for row in got:
+        assert (row.edges, row.n) == (pytest.approx(np.quantile(np.arange(60000.0), np.linspace(0, 1, 11))), 60000)
+
+
 @pytest.mark.parametrize("partitions", [1, 50])
 def test_a_cross_section_may_be_split(spark, partitions):
     rows = spark.range(300).selectExpr("DATE'2024-01-02' + CAST(id % 7 = 0 AS INT) AS date", "CAST(id AS STRING) AS stock_id", "CAST(id * id % 97 AS DOUBLE) AS value")

@@ -103,14 +103,15 @@ def strategy_backtest(spark: SparkSession, root: str, target: str | None = None)
 
 
 def strategy_search(
-    spark: SparkSession, root: str, average_days=(5, 10, 20, 60, 120), volume_factors=("1.0", "1.5", "2.0"), steps=(5, 10, 30)
+    spark: SparkSession, root: str, average_days=(5, 10, 20, 60, 120), volume_factors=("1.0", "1.5", "2.0"), steps=(5, 10, 30), target: str | None = None
 ) -> DataFrame:
     """Yearly return of every setting of the flow breakout rule, and which one
     its past would have chosen.
 
     A year's choice is the setting with the best return over all earlier
     years, so later prices and flows never change it. The rule is evaluated
-    for all settings in one pass over the panel.
+    for all settings in one pass over the panel, and what it selects is kept as
+    table ``setting_selections`` of ``target``.
     """
     def rule(days: int, factor: Decimal):
         return lambda p: (p.close > p.close.mean(days)) & (p.volume > factor * p.volume.mean(days)) & (p.foreigner_balance > 0)
@@ -123,6 +124,8 @@ def strategy_search(
     name = F.concat_ws(" ", "rule", "step").alias("strategy_name")
     axis = dates.select("*", F.explode(F.array(*[F.lit(s) for s in settings])).alias("rule")).select(name, "date", "axis_no")
     found = rule_strategy_signals(spark, root, settings).withColumnRenamed("strategy_name", "rule")
+    # Stored, since the curves read the selections several times.
+    found = write_new(found.join(F.broadcast(dates.select("date").distinct()), "date", "left_semi"), target or run_dir(spark, "lake"), "setting_selections")
     picked = found.join(F.broadcast(dates), "date").select(name, "date", "stock_id", "axis_no")
 
     yearly = equity_curves(axis, picked, prices, to_last_price=True).groupBy("strategy_name", F.year("date").alias("year"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,15 +41,11 @@ def key_text(keys: Sequence[str]) -> Column:
 def duplicate_keys(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """(table_name, key, rows, distinct_rows) for key values with more than one row.
 
-    Rows are first counted per distinct full row (a partial aggregate), so the
-    shuffle to the key carries one record per distinct row, not per copy.
+    Rows are shuffled once, by key; only those of repeated keys are compared.
     """
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(*keys).agg(
-        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-    return per_key.where(F.col("rows") > 1).select(
+    repeated = df.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_rows") > 1)
+    per_key = repeated.distinct().groupBy(*keys, F.col("_rows").alias("rows")).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return per_key.select(
         F.lit(table_name).alias("table_name"), key_text(keys).alias("key"), "rows", "distinct_rows"
     )
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bourse.plans.backtests import strategy_search
+from bourse.plans.quality import duplicate_key_check
+from bourse.sources.tables import TABLE_KEYS
 
 
 def plan(df) -> str:
@@ -11,3 +13,7 @@ def plan(df) -> str:
 
 def test_settings_are_evaluated_before_the_curves(spark, small_lake):
     assert "foreigner_balance" not in plan(strategy_search(spark, small_lake))
+
+
+def test_rows_are_shuffled_once_to_compare_keys(spark, small_lake):
+    assert plan(duplicate_key_check(spark, small_lake)).count("Exchange hashpartitioning") == len(TABLE_KEYS)

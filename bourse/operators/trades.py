@@ -51,12 +51,12 @@ def selection_axis(sel: DataFrame, start=None, end=None) -> tuple[DataFrame, Dat
     axis = dates.withColumn(
         "axis_no", F.row_number().over(Window.partitionBy("strategy_name").orderBy("date")).cast("int")
     )
-    picked = (
-        s.where(F.col("select_status"))
-        .select("strategy_name", "date", "stock_id")
-        .distinct()
-        .join(axis, ["strategy_name", "date"])
-    )
+    # Stored selections compress so well that one file can hold more rows than a
+    # task can group, so they are dealt out first and then only sorted.
+    rows = s.where(F.col("select_status")).select("strategy_name", "date", "stock_id").join(F.broadcast(axis), ["strategy_name", "date"])
+    history = Window.partitionBy("strategy_name", "stock_id").orderBy("axis_no")
+    repeat = F.col("axis_no").eqNullSafe(F.lag("axis_no").over(history))
+    picked = rows.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
     return axis, picked
 
 
@@ -88,24 +88,17 @@ def attach_trip_prices(trips: DataFrame, points: DataFrame) -> DataFrame:
     return trips.join(o, ["date_buy", "stock_id"], "left").join(c, ["date_sell", "stock_id"], "left")
 
 
-def rebalance(trips: DataFrame, points: DataFrame) -> DataFrame:
+def rebalance(trips: DataFrame, prices: DataFrame) -> DataFrame:
     """Orders: buy at the open when a stock joins the selection (open > 0),
-    sell at the close when it leaves (close present)."""
-    buys = (
-        trips.select("strategy_name", F.col("date_buy").alias("date"), "stock_id")
-        .join(points.select("date", "stock_id", F.col("open").alias("price")), ["date", "stock_id"])
-        .where(F.col("price") > 0)
-        .withColumn("side", F.lit("buy"))
-    )
-    sells = (
-        trips.where(F.col("date_sell").isNotNull())
-        .select("strategy_name", F.col("date_sell").alias("date"), "stock_id")
-        .join(points.select("date", "stock_id", F.col("close").alias("price")), ["date", "stock_id"])
-        .where(F.col("price").isNotNull())
-        .withColumn("side", F.lit("sell"))
+    sell at the close when it leaves (close present). Repeats of a price row
+    collapse after the join, when only those of orders are left."""
+    sides = F.array(
+        F.struct(F.col("date_buy").alias("date"), F.lit("buy").alias("side")), F.struct(F.col("date_sell").alias("date"), F.lit("sell").alias("side"))
     )
-    cols = ("strategy_name", "date", "stock_id", "side", "price")
-    return buys.select(*cols).unionByName(sells.select(*cols))
+    orders = trips.select("strategy_name", "stock_id", F.explode(sides).alias("order")).select("strategy_name", "stock_id", "order.*")
+    price = F.when(F.col("side") == "sell", F.col("close")).when(F.col("open") > 0, F.col("open"))
+    priced = orders.join(prices.select("date", "stock_id", "open", "close"), ["date", "stock_id"]).withColumn("price", price)
+    return priced.where("price IS NOT NULL").groupBy("strategy_name", "date", "stock_id", "side").agg(F.max("price").alias("price"))
 
 
 def equal_lots(buys: DataFrame, cash=CAPITAL, capital=CAPITAL, reserve_ratio=RESERVE_RATIO, commission=COMMISSION) -> DataFrame:

@@ -96,7 +96,7 @@ def strategy_win_ratio(spark: SparkSession, root: str) -> DataFrame:
 def rebalance_orders(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Daily orders per strategy: sells of stocks that left the selection at
     the close, buys of stocks that joined it at the open."""
-    return rebalance(trips(spark, root, start, end), _points(spark, root))
+    return rebalance(trips(spark, root, start, end), read_table(spark, root, "daily_stock_price", ("date", "stock_id", "open", "close")))
 
 
 def size_equal_lots(spark: SparkSession, root: str, capital=CAPITAL) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bourse.plans.backtests import strategy_search
 from bourse.plans.quality import duplicate_key_check
+from bourse.plans.trading import rebalance_orders
 from bourse.sources.tables import TABLE_KEYS
 
 
@@ -15,5 +16,9 @@ def test_settings_are_evaluated_before_the_curves(spark, small_lake):
     assert "foreigner_balance" not in plan(strategy_search(spark, small_lake))
 
 
+def test_orders_read_prices_once(spark, small_lake):
+    assert plan(rebalance_orders(spark, small_lake)).count("daily_stock_price.parquet") == 1
+
+
 def test_rows_are_shuffled_once_to_compare_keys(spark, small_lake):
     assert plan(duplicate_key_check(spark, small_lake)).count("Exchange hashpartitioning") == len(TABLE_KEYS)

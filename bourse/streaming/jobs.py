@@ -34,11 +34,13 @@ ALERT_SCHEMA = (
 DAY_SCHEMA = "date date, industry_name string, flow bigint, stock_id string, net bigint"
 
 
-def file_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
     """A file stream over a Parquet dataset folder (or one Parquet file, by
-    streaming its folder filtered to that name)."""
+    streaming its folder filtered to that name). A batch takes one file, or as
+    many as ``max_bytes`` allows."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader.option("maxFilesPerTrigger", 1)
     if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -126,7 +128,8 @@ def stream_sector_alerts(
     flow and the leading stock (``sector_days``). A batch sums up only the
     dates it has rows for; alerts then follow from that small table, for those
     dates and the ``streak`` dates after each. Flow rows of other dates are
-    not read again.
+    not read again. Files that hold the same dates share a batch, up to 1 GB,
+    so that a backlog does not sum up its dates once for every file.
     """
     target = target or run_dir(spark, "alerts")
     checkpoint = checkpoint or f"{target}/_checkpoints/stream_sector_alerts"
@@ -161,7 +164,7 @@ def stream_sector_alerts(
         write_versioned(table, target, "sector_alerts")
 
     q = (
-        file_stream(spark, f"{root.rstrip('/')}/daily_institution_trade.parquet")
+        file_stream(spark, f"{root.rstrip('/')}/daily_institution_trade.parquet", max_bytes=2**30)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

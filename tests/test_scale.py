@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from bourse.plans.backtests import strategy_search
 from bourse.plans.quality import duplicate_key_check
 from bourse.plans.trading import rebalance_orders
 from bourse.sources.tables import TABLE_KEYS
+from bourse.streaming.jobs import stream_sector_alerts
 
 
 def plan(df) -> str:
@@ -22,3 +25,10 @@ def test_orders_read_prices_once(spark, small_lake):
 
 def test_rows_are_shuffled_once_to_compare_keys(spark, small_lake):
     assert plan(duplicate_key_check(spark, small_lake)).count("Exchange hashpartitioning") == len(TABLE_KEYS)
+
+
+def test_a_backlog_of_files_is_one_batch(spark, small_lake, scratch):
+    for name in ("stock_category", "daily_stock_price", "daily_institution_trade"):
+        spark.read.parquet(f"{small_lake}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    stream_sector_alerts(spark, scratch, checkpoint=f"{scratch}/progress")
+    assert [f for f in os.listdir(f"{scratch}/progress/commits") if f.isdigit()] == ["0"]

@@ -6,6 +6,7 @@ import os
 
 from bourse.plans.backtests import strategy_search
 from bourse.plans.quality import duplicate_key_check
+from bourse.plans.signals import cross_section_deciles
 from bourse.plans.trading import rebalance_orders
 from bourse.sources.tables import TABLE_KEYS
 from bourse.streaming.jobs import stream_sector_alerts
@@ -32,3 +33,7 @@ def test_a_backlog_of_files_is_one_batch(spark, small_lake, scratch):
         spark.read.parquet(f"{small_lake}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     stream_sector_alerts(spark, scratch, checkpoint=f"{scratch}/progress")
     assert [f for f in os.listdir(f"{scratch}/progress/commits") if f.isdigit()] == ["0"]
+
+
+def test_deciles_do_not_rest_on_a_sketch(spark, small_lake):
+    assert "percentile_approx" not in plan(cross_section_deciles(spark, small_lake))

@@ -50,3 +50,10 @@ def spark():
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def nothing_cached(spark):
+    """For tests that read a plan: it would also show the finished plans of
+    tables that earlier tests have cached."""
+    spark.catalog.clearCache()

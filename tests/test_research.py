@@ -50,7 +50,7 @@ def test_rules_share_their_looks_back(spark):
         panels.select({"a": lambda p: p.price > 1})
 
 
-def test_strategies_share_one_shuffle_of_prices(spark, small_lake):
+def test_strategies_share_one_shuffle_of_prices(spark, small_lake, nothing_cached):
     plan = research.rule_strategy_signals(spark, small_lake)._jdf.queryExecution().executedPlan().toString()
     by_stock = [line for line in plan.split("Initial Plan")[-1].splitlines() if "Exchange hashpartitioning(stock_id" in line]
     assert len([line for line in by_stock if "REPARTITION_BY_COL" in line]) == 1

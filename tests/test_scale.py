@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from bourse.plans.backtests import strategy_search
 from bourse.plans.quality import duplicate_key_check
 from bourse.plans.signals import cross_section_deciles
@@ -11,6 +13,8 @@ from bourse.plans.trading import rebalance_orders
 from bourse.sources.tables import TABLE_KEYS
 from bourse.streaming.jobs import stream_sector_alerts
 
+pytestmark = pytest.mark.usefixtures("nothing_cached")
+
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
